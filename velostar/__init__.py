@@ -21,3 +21,17 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Functions that run inside executor tasks (archive expansion, provider
+    # calls, sketches) are pickled with their code, so executors need no
+    # installed copy of this package.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

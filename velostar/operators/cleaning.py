@@ -91,9 +91,10 @@ def _parts_sql(ts: str, prefix: str) -> str:
     )
 
 
-# Reference SQL (DuckDB) of the cleaned trips over ``ride_log``.
-CLEAN_TRIPS_SQL = f"""
-WITH d AS ({RIDE_DEDUP_SQL}),
+def clean_trips_sql(deduped_sql: str) -> str:
+    """DuckDB SQL that enriches the one-row-per-ride result of ``deduped_sql``."""
+    return f"""
+WITH d AS ({deduped_sql}),
 f AS (
   SELECT *,
     {_fill_sql('start_lat')} AS f_start_lat, {_fill_sql('start_lng')} AS f_start_lng,
@@ -119,3 +120,7 @@ SELECT ride_id, rideable_type, started_at, ended_at,
   2 * 6371.0 * atan2(sqrt(CASE WHEN a0 > 1 THEN 1.0 ELSE a0 END), sqrt(1 - CASE WHEN a0 > 1 THEN 1.0 ELSE a0 END)) AS trip_distance_km
 FROM h
 """
+
+
+# Reference SQL (DuckDB) of the cleaned trips over ``ride_log``.
+CLEAN_TRIPS_SQL = clean_trips_sql(RIDE_DEDUP_SQL)

@@ -101,16 +101,21 @@ def fact_columns() -> list[F.Column]:
     ]
 
 
-# Reference SQL (DuckDB) of the trip fact over ``ride_log``.
-TRIPS_FACT_SQL = f"""
+def trips_fact_sql(clean_sql: str) -> str:
+    """DuckDB SQL of the fact columns of the cleaned trips of ``clean_sql``."""
+    return f"""
 SELECT ride_id AS trip_id, start_station_id, end_station_id,
   started_at AS start_time_id, ended_at AS end_time_id,
   ride_id AS user_id, ride_id AS bike_id,
   trip_duration_seconds, trip_distance_km, user_type
-FROM ({CLEAN_TRIPS_SQL}) c
+FROM ({clean_sql}) c
 WHERE ride_id IS NOT NULL
 """
 
+
+# Reference SQL (DuckDB) of the trip fact over ``ride_log``.
+TRIPS_FACT_SQL = trips_fact_sql(CLEAN_TRIPS_SQL)
+
 # Reference SQL (DuckDB) of the station dimension.
 STATIONS_DIM_SQL = f"""
 SELECT DISTINCT start_station_id AS station_id, start_station_name AS station_name,
