@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from velostar.operators import analytics, approx, joins, quality, repair, star, weather
+from velostar.operators import analytics, approx, graph, joins, models, quality, repair, star, weather
 from velostar.operators.cleaning import clean_trips as _clean
 from velostar.operators.dedup import dedup_rides
 from velostar.plans import ingest as ingest_plan
@@ -377,3 +377,39 @@ def monthly_refresh(spark: SparkSession, tables_dir: str, month: str | None = No
         month = archives.agg(F.max("year_month")).first()[0]
     root = run_folder(spark, f"monthly-{month}")
     return ingest_plan.monthly_refresh(archives, _responses(spark, tables_dir), _seeded_warehouse(spark, tables_dir, root), root, month)
+
+
+# -- networks and models -------------------------------------------------
+
+
+def station_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of stations in the trip-flow network."""
+    return graph.pagerank(graph.station_edges(_fact(spark, tables_dir)))
+
+
+def station_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations grouped into the networks that trips connect."""
+    return graph.connected_components(graph.station_edges(_fact(spark, tables_dir)))
+
+
+def station_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geographic zones of stations and how self-contained their trips are."""
+    clean = _cleaned(spark, tables_dir)
+    return graph.zone_clusters(clean, star.trips_fact(clean))
+
+
+def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted durations of trips after the training cut-off."""
+    return models.trip_duration_model(_cleaned(spark, tables_dir))
+
+
+def rider_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each later ride is by a casual rider."""
+    return models.rider_type_classifier(dedup_rides(_raw(spark, tables_dir)))
+
+
+def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures per station forecast for the 24 hours after the history."""
+    clean = _cleaned(spark, tables_dir)
+    w = weather.weather_dim(clean, _responses(spark, tables_dir))
+    return models.station_demand_forecast(star.trips_fact(clean), w)
