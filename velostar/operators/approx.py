@@ -102,10 +102,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2_00
     """
     local = df.select(column).mapInPandas(_misra_gries(k, column), SUMMARY_SCHEMA)
     merged = local.groupBy("key").agg(F.sum("count").alias("c"), F.sum("n").alias("n"))
-    total = merged.filter(F.col("key") == _TOTAL).select(F.lit(1).alias("_g"), F.col("n").alias("N"))
+    total = merged.filter(F.col("key") == _TOTAL).select(F.lit(1).alias("_g"), F.col("n").alias("total_rows"))
     values = merged.filter((F.col("key") != _TOTAL) | F.col("key").isNull()).withColumn("_g", F.lit(1))
     bound = F.lit(share - 1.0 / (k + 1))
-    hits = values.join(F.broadcast(total), "_g").filter(F.col("c") >= F.col("N") * bound)
+    hits = values.join(F.broadcast(total), "_g").filter(F.col("c") >= F.col("total_rows") * bound)
     return hits.select(F.col("key").alias(column), F.col("c").cast("long").alias("estimated_trips"))
 
 
