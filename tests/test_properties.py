@@ -83,3 +83,16 @@ def test_dedup_keeps_nulls_last_and_nan_above_numbers(spark):
     assert dedup_rides(raw).first()["start_lat"] == 1.0
     nan_first = dedup_rides(raw.filter(F.col("start_lat").isNull() | F.isnan("start_lat")))
     assert math.isnan(nan_first.first()["start_lat"])
+
+
+def test_survivor_order_starts_with_times(spark):
+    base = [None, "2024-01-05 08:00:00", None, "A", "1.10", "B", "2.10", 40.7, -73.9, 40.8, -73.8, "member", "f"]
+    later_end = ["X", "aaa_bike", *base[1:]]
+    later_end[3] = "2024-01-05 09:00:00"
+    earlier_end = ["X", "zzz_bike", *base[1:]]
+    earlier_end[3] = "2024-01-05 08:30:00"
+    df = spark.createDataFrame([tuple(later_end), tuple(earlier_end)], "ride_id string, rideable_type string, started_at string, ended_at string, "
+                               "start_station_name string, start_station_id string, end_station_name string, end_station_id string, "
+                               "start_lat double, start_lng double, end_lat double, end_lng double, member_casual string, file_name string")
+    df = df.withColumn("started_at", F.col("started_at").cast("timestamp")).withColumn("ended_at", F.col("ended_at").cast("timestamp"))
+    assert dedup_rides(df).first()["rideable_type"] == "zzz_bike"

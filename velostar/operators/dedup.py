@@ -4,43 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostar.schemas import SURVIVOR_ORDER, TRIP_COLUMNS
 
 
-def _nulls_last_key(cols: Sequence[str]) -> list[Column]:
-    # Each column is preceded by its NULL flag: false sorts before true, so
-    # NULLs go last while values keep Spark's ordering (strings by code
-    # point, NaN above every number).
-    out: list[Column] = []
-    for i, c in enumerate(cols):
-        out.append(F.col(c).isNull().alias(f"_n{i}"))
-        out.append(F.col(c).alias(f"_v{i}"))
-    return out
-
-
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys``: the first by ``order`` ascending with NULLs last.
 
-    The choice is made with ``min`` over a struct of the order columns, an
-    aggregate that Spark combines inside each task before the shuffle.  A
-    key holding a large share of all rows (the NULL key, for instance) is
-    therefore reduced to one row per task before it moves, instead of being
-    sorted in a single task as a window would.  ``carry`` columns ride along
-    in the struct after the order columns; rows equal in all order columns
-    are interchangeable.  All NULL keys form one group.
+    Written as ``row_number() = 1`` over a window partitioned by the keys.
+    Spark plans it with a partial ``WindowGroupLimit`` before the shuffle:
+    each task sorts its own rows and keeps only its best row per key, so a
+    key holding a large share of all rows (the NULL key, for instance)
+    leaves every task as a single row instead of moving whole.  Strings
+    compare by code point and NaN sorts above every number.  All NULL keys
+    form one group.  The output keeps ``keys``, ``order`` and ``carry``
+    columns; rows equal in every order column are interchangeable.
     """
-    order = list(order)
-    carry = [c for c in carry if c not in order and c not in keys]
-    best = F.min(F.struct(*_nulls_last_key(order), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)]))
-    agg = df.groupBy(*keys).agg(best.alias("_best"))
-    return agg.select(
-        *keys,
-        *[F.col(f"_best._v{i}").alias(c) for i, c in enumerate(order)],
-        *[F.col(f"_best._c{i}").alias(c) for i, c in enumerate(carry)],
-    )
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    ranked = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    extra = [c for c in carry if c not in order and c not in keys]
+    return ranked.select(*keys, *[c for c in order if c not in keys], *extra)
 
 
 def dedup_rides(raw: DataFrame, order: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:

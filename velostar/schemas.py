@@ -43,7 +43,20 @@ TRIP_SCHEMA = T.StructType(
 RIDE_LOG_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
 
 # Column order in which duplicate copies of a ride are ranked; the first wins.
-SURVIVOR_ORDER = [c for c in TRIP_COLUMNS if c != "ride_id"]
+SURVIVOR_ORDER = [
+    "started_at",
+    "ended_at",
+    "rideable_type",
+    "start_station_name",
+    "start_station_id",
+    "end_station_name",
+    "end_station_id",
+    "start_lat",
+    "start_lng",
+    "end_lat",
+    "end_lng",
+    "member_casual",
+]
 
 # Weather provider answer fields that the jobs read.
 WEATHER_BODY_SCHEMA = "main struct<temp: double>, rain struct<`1h`: double>, weather array<struct<main: string>>"
