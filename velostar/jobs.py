@@ -90,9 +90,13 @@ def avg_duration_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def trip_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly trips, mean minutes and kilometres by start calendar parts."""
-    clean = _cleaned(spark, tables_dir)
-    return analytics.trip_time_series(star.trips_fact(clean), star.time_dim(clean))
+    """Hourly trips, mean minutes and kilometres by start calendar parts.
+
+    The time dimension built from these trips holds every fact start time
+    with attributes that are a function of it, so they are computed in place
+    and the trips are cleaned once.
+    """
+    return analytics.trip_time_series(_fact(spark, tables_dir))
 
 
 def station_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:

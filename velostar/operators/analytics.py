@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velostar.functions.time import iso_day_of_week, month_key
+from velostar.functions.time import calendar_parts, iso_day_of_week, month_key
 from velostar.operators.cleaning import CLEAN_TRIPS_SQL
 from velostar.operators.star import TRIPS_FACT_SQL
 
@@ -46,13 +46,15 @@ def avg_duration_by_user_type(fact: DataFrame) -> DataFrame:
     )
 
 
-def trip_time_series(fact: DataFrame, time_dim: DataFrame) -> DataFrame:
+def trip_time_series(fact: DataFrame, time_dim: DataFrame | None = None) -> DataFrame:
     """Trips, mean minutes and total km per (year, month, day, hour) of the start.
 
-    The calendar parts come from the time dimension.  The fact is first
-    reduced to one row per start instant (partial counts and sums), so the
-    join with the dimension moves one row per instant instead of one per
-    trip.  Facts without a start time form the group with NULL parts.
+    The fact is first reduced to one row per start instant (partial counts
+    and sums), so at most one row per instant goes further.  With a
+    ``time_dim``, calendar parts come from a join with it; without one they
+    are computed from the instant, which gives the same values for a time
+    dimension built from the same trips and saves reading it.  Facts without
+    a start time form the group with NULL parts.
     """
     per_instant = fact.groupBy("start_time_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -60,8 +62,12 @@ def trip_time_series(fact: DataFrame, time_dim: DataFrame) -> DataFrame:
         F.count("trip_duration_seconds").alias("dur_n"),
         F.sum("trip_distance_km").alias("km"),
     )
-    dims = time_dim.select(F.col("time_id").alias("start_time_id"), "year", "month", "day", "hour")
-    joined = per_instant.join(dims, "start_time_id", "left")
+    if time_dim is None:
+        parts = calendar_parts(F.col("start_time_id"))
+        joined = per_instant.select("*", *[v.alias(k) for k, v in parts.items()])
+    else:
+        dims = time_dim.select(F.col("time_id").alias("start_time_id"), "year", "month", "day", "hour")
+        joined = per_instant.join(dims, "start_time_id", "left")
     return joined.groupBy("year", "month", "day", "hour").agg(
         F.sum("n").alias("trips"),
         (F.sum("dur_sum") / F.sum("dur_n") / F.lit(60.0)).alias("avg_duration_minutes"),

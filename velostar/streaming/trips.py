@@ -187,6 +187,7 @@ def weather_output(answers_path: str) -> Callable[[DataFrame, DataFrame], DataFr
             answers,
             [("latitude", "latitude"), ("longitude", "longitude"), ("dt", "dt")],
             PARSED_COLUMNS,
+            "trip_id",
         )
         return joined.select("trip_id", "start_time_id", *PARSED_COLUMNS)
 
