@@ -90,3 +90,54 @@ def test_replace_switches_in_one_commit(spark, scratch):
     assert wh.read("trips_fact").count() == 2
     wh.replace("trips_fact", wh.read("trips_fact").distinct())
     assert wh.read("trips_fact").count() == 1
+
+
+def test_merge_is_idempotent(spark, scratch):
+    from velostar.operators.repair import merge_fact
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.create()
+    old = _fact_row(spark, "Customer").unionByName(_fact_row(spark, "Customer").withColumn("trip_id", F.lit("t2")))
+    wh.append("trips_fact", old)
+    wh.append("trips_fact", old)
+    source = _fact_row(spark, "Subscriber")
+    wh.replace("trips_fact", merge_fact(wh.read("trips_fact"), source))
+    first = sorted(map(tuple, wh.read("trips_fact").collect()))
+    wh.replace("trips_fact", merge_fact(wh.read("trips_fact"), source))
+    assert sorted(map(tuple, wh.read("trips_fact").collect())) == first
+    assert [r[-1] for r in first] == ["Subscriber", "Customer"]
+
+
+def test_resume_after_commit_before_file_record(spark, scratch):
+    import os
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.create()
+    files = ingest.FileLog(spark, f"{scratch}/files")
+    incoming = f"{scratch}/incoming"
+    os.makedirs(incoming)
+    with open(f"{incoming}/202401-tripdata_1.csv", "w") as fh:
+        fh.write(golden_csv(GOLDEN_ROWS))
+    raw = read_trip_csv(spark, incoming).withColumn("file_name", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+    # A run that committed its trips but stopped before recording its files.
+    rows = ingest.new_fact_rows(raw, wh.read("trips_fact").select("trip_id"))
+    wh.load_or_raise({"trips_fact": ingest.stage_rows(rows, f"{scratch}/staged/a")}, "run-a")
+    assert files.seen().count() == 0
+    ingest.ingest_new_files(raw, wh, files, "run-b", f"{scratch}/staged")
+    assert wh.read("trips_fact").count() == 5
+    assert wh.read("trips_fact").select("trip_id").distinct().count() == 5
+
+
+def test_monthly_refresh_twice_and_missing_month(spark, scratch):
+    from tests.fixtures import golden_zip
+
+    arch = spark.createDataFrame([("202401-zone00-tripdata.zip", "202401", bytearray(golden_zip()))], "file_name string, year_month string, content binary")
+    responses = spark.createDataFrame([], "lookup_id long, latitude double, longitude double, dt long, status int, body string, fetched_at timestamp")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.create()
+    first = {r["table_name"]: (r["rows_offered"], r["status"]) for r in ingest.monthly_refresh(arch, responses, wh, f"{scratch}/m", "202401").collect()}
+    assert first["trips_fact"] == (5, "committed") and first["stations_dim"] == (4, "committed")
+    ingest.monthly_refresh(arch, responses, wh, f"{scratch}/m", "202401")
+    assert wh.read("trips_fact").count() == 5
+    empty = ingest.monthly_refresh(arch, responses, wh, f"{scratch}/m", "202402").collect()
+    assert {(r["rows_offered"], r["status"]) for r in empty} == {(0, "committed")}
