@@ -5,7 +5,7 @@ import pytest
 from tests.compare import assert_same
 from velostar import jobs
 from velostar.operators import analytics, cleaning, dedup, joins, quality, repair, star, weather
-from velostar.plans import ingest, star_transform
+from velostar.plans import ingest, star_transform, warehouse
 
 CASES = {
     "ride_dedup": dedup.RIDE_DEDUP_SQL,
@@ -45,6 +45,7 @@ CASES = {
     "fact_upsert_merge": repair.FACT_UPSERT_MERGE_SQL,
     "bulk_append_load": repair.BULK_APPEND_LOAD_SQL,
     "incremental_trip_ingest": ingest.INCREMENTAL_TRIP_INGEST_SQL,
+    "warehouse_star_load": warehouse.WAREHOUSE_STAR_LOAD_SQL,
 }
 
 

@@ -197,16 +197,19 @@ SELECT lookup_id, latitude, longitude, dt, ok, {_PARSE_SQL_BODY}
 FROM ({_PARSED_CTE}) p
 """
 
+# Reference SQL (DuckDB) of the recorded answers reduced to one per key.
+LATEST_ANSWERS_SQL = f"""
+SELECT latitude, longitude, dt, temperature_c, precipitation_mm, weather_condition FROM (
+  SELECT *, row_number() OVER (PARTITION BY latitude, longitude, dt ORDER BY fetched_at DESC, lookup_id DESC) AS rn
+  FROM ({WEATHER_RESPONSE_PARSE_SQL.replace("SELECT lookup_id, latitude, longitude, dt, ok,", "SELECT lookup_id, latitude, longitude, dt, ok, fetched_at,")}) p
+) WHERE rn = 1
+"""
+
 # Reference SQL (DuckDB) of the weather dimension.
 WEATHER_DIM_SQL = f"""
 WITH k AS (
   SELECT DISTINCT started_at, start_lat, start_lng FROM ({CLEAN_TRIPS_SQL}) c WHERE started_at IS NOT NULL
-), a AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY latitude, longitude, dt ORDER BY fetched_at DESC, lookup_id DESC) AS rn
-    FROM ({WEATHER_RESPONSE_PARSE_SQL.replace("SELECT lookup_id, latitude, longitude, dt, ok,", "SELECT lookup_id, latitude, longitude, dt, ok, fetched_at,")}) p
-  ) WHERE rn = 1
-)
+), a AS ({LATEST_ANSWERS_SQL})
 SELECT k.started_at AS time_id, k.start_lat AS latitude, k.start_lng AS longitude,
   a.temperature_c, a.precipitation_mm, a.weather_condition
 FROM k JOIN a ON a.latitude = k.start_lat AND a.longitude = k.start_lng

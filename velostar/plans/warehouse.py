@@ -240,3 +240,23 @@ class Warehouse:
         df.write.parquet(staged)
         self._write(table, self.spark.read.parquet(staged), lid)
         self._commit(lid, 1, replaces=table)
+
+
+def _star_load_sql() -> str:
+    from velostar.plans.star_transform import _star_sql
+
+    parts = []
+    for t, sql in _star_sql().items():
+        bad = " OR ".join(f"length({c}) > {n}" for c, n in varchar_limits(t).items()) or "false"
+        parts.append(f"SELECT '{t}' AS table_name, {STAR_LOAD_ORDER.index(t)} AS k, count(*) AS n, count(*) FILTER (WHERE {bad}) AS bad FROM ({sql}) x")
+    counts = " UNION ALL ".join(parts)
+    return f"""
+WITH c AS ({counts})
+SELECT table_name, n AS rows_offered,
+  CASE WHEN (SELECT sum(bad) FROM c) > 0 THEN 'rolled_back' ELSE 'committed' END AS status
+FROM c
+"""
+
+
+# Reference SQL (DuckDB) of the all-or-nothing star load report.
+WAREHOUSE_STAR_LOAD_SQL = _star_load_sql()
