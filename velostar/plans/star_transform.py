@@ -53,11 +53,17 @@ def build_star(clean: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_star(tables: dict[str, DataFrame], root: str) -> None:
-    """Write every star table below ``root``, replacing the previous output."""
+def write_star(tables: dict[str, DataFrame], root: str, concurrent: int = 6) -> None:
+    """Write every star table below ``root``, replacing the previous output.
+
+    The six writes are independent Spark jobs over the same staged input;
+    they are submitted from ``concurrent`` threads so that small dimension
+    jobs overlap with the fact instead of waiting for it.
+    """
     spark = next(iter(tables.values())).sparkSession
     use_micros(spark)
-    for t in STAR_LOAD_ORDER:
+
+    def write(t: str) -> None:
         df = tables[t]
         if t == "weather_dim":
             # The dataset keeps the declared columns; the position used to
@@ -65,6 +71,22 @@ def write_star(tables: dict[str, DataFrame], root: str) -> None:
             df = df.select(*[f.name for f in star_schema(t).fields], "latitude", "longitude")
         df.write.mode("overwrite").parquet(f"{root}/{STAR_PATHS[t]}")
 
+    run_concurrently(write, STAR_LOAD_ORDER, concurrent)
+
+
+def run_concurrently(fn, items, workers: int) -> list:
+    """``fn`` over ``items`` from a pool of threads, each submitting its own Spark jobs.
+
+    Results keep the order of ``items``; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The star datasets written below ``root``."""

@@ -164,19 +164,21 @@ class Warehouse:
     def check(self, offered: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
         """Per table: (rows offered, rows breaking a declared length).
 
-        One aggregate per table; lengths are counted in characters.
+        One aggregate per table, the six submitted concurrently; lengths are
+        counted in characters.
         """
-        out = {}
-        for t in STAR_LOAD_ORDER:
-            if t not in offered:
-                continue
-            limits = varchar_limits(t)
+        from velostar.plans.star_transform import run_concurrently
+
+        names = [t for t in STAR_LOAD_ORDER if t in offered]
+
+        def count(t: str) -> tuple[int, int]:
             bad = F.lit(False)
-            for c, n in limits.items():
+            for c, n in varchar_limits(t).items():
                 bad = bad | F.coalesce(F.char_length(c) > n, F.lit(False))
             r = offered[t].agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad")).first()
-            out[t] = (int(r["n"]), int(r["bad"]))
-        return out
+            return int(r["n"]), int(r["bad"])
+
+        return dict(zip(names, run_concurrently(count, names, 6)))
 
     def load(self, offered: Mapping[str, DataFrame], load_id: str) -> DataFrame:
         """Append the offered tables as one all-or-nothing load.
