@@ -25,6 +25,8 @@ CASES = {
     "monthly_rider_summary": analytics.MONTHLY_RIDER_SUMMARY_SQL,
     "monthly_top_stations": analytics.MONTHLY_TOP_STATIONS_SQL,
     "implausible_trip_report": analytics.IMPLAUSIBLE_TRIP_REPORT_SQL,
+    "rider_speed_profile": analytics.RIDER_SPEED_PROFILE_SQL,
+    "station_rebalancing_need": analytics.STATION_REBALANCING_NEED_SQL,
     "weather_response_parse": weather.WEATHER_RESPONSE_PARSE_SQL,
     "weather_dim": weather.WEATHER_DIM_SQL,
     "weather_lookup": weather.WEATHER_LOOKUP_SQL,
@@ -55,7 +57,7 @@ def test_query_matches_reference_sql(spark, data_root, name):
     assert_same(getattr(jobs, name)(spark, tables), tables, CASES[name])
 
 
-@pytest.mark.parametrize("name", ["clean_trips", "star_join", "duplicate_ride_report", "raw_null_profile"])
+@pytest.mark.parametrize("name", ["clean_trips", "star_join", "duplicate_ride_report", "raw_null_profile", "station_rebalancing_need", "station_conflict_report"])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     tables = f"{data_root}/odd"
     assert_same(getattr(jobs, name)(spark, tables), tables, CASES[name])

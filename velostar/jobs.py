@@ -124,6 +124,16 @@ def monthly_top_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.monthly_top_stations(_fact(spark, tables_dir))
 
 
+def rider_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed by user type, bike type and start hour, with implausible speeds counted."""
+    return analytics.rider_speed_profile(_cleaned(spark, tables_dir))
+
+
+def station_rebalancing_need(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes each station needs at midnight so that no hour of the day runs empty."""
+    return analytics.station_rebalancing_need(_fact(spark, tables_dir))
+
+
 def implausible_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact trips with impossible durations or distances."""
     return analytics.implausible_trip_report(_fact(spark, tables_dir))

@@ -185,6 +185,60 @@ def implausible_trip_report(fact: DataFrame, max_seconds: int = 86_400, max_km:
     return out.filter(F.size("reasons") > 0)
 
 
+# Speeds above this, in km/h, are not plausible for a bike ride.
+MAX_PLAUSIBLE_KMH = 45.0
+
+
+def rider_speed_profile(clean: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH, max_km: float = 8_000.0) -> DataFrame:
+    """Mean speed per user type, bike type and UTC start hour, with implausible speeds counted.
+
+    Trips count when they have a ride id, a start, a positive duration and a
+    distance under ``max_km`` (a filled (0, 0) end measures thousands of km).
+    Output: ``user_type, rideable_type, hour, trips, avg_speed_kmh,
+    implausible`` (trips faster than ``max_kmh``).
+    """
+    c = clean.filter(
+        F.col("ride_id").isNotNull()
+        & F.col("started_at").isNotNull()
+        & (F.col("trip_duration_seconds") > 0)
+        & (F.col("trip_distance_km") < max_km)
+    )
+    speed = F.col("trip_distance_km") / (F.col("trip_duration_seconds") / F.lit(3600.0))
+    return c.groupBy("user_type", "rideable_type", F.hour("started_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(speed).alias("avg_speed_kmh"),
+        F.count_if(speed > max_kmh).cast("long").alias("implausible"),
+    )
+
+
+def station_rebalancing_need(fact: DataFrame, unknown: str = "Unknown") -> DataFrame:
+    """Bikes each station needs at the start of a UTC day so that no hour runs empty.
+
+    Departures count at the start hour, arrivals at the end hour.  Per
+    station and day the hourly net inflow is summed in hour order; the
+    lowest running total, if negative, is the stock the station needed at
+    midnight.  The window runs over at most 24 hourly rows per station and
+    day.  Output: ``station_id, day, departures, arrivals,
+    lowest_running_net, bikes_needed``.
+    """
+    dep = fact.select(F.col("start_station_id").alias("station_id"), F.date_trunc("hour", "start_time_id").alias("h"), F.lit(-1).alias("d"))
+    arr = fact.select(F.col("end_station_id").alias("station_id"), F.date_trunc("hour", "end_time_id").alias("h"), F.lit(1).alias("d"))
+    moves = dep.unionByName(arr).filter((F.col("station_id") != unknown) & F.col("h").isNotNull())
+    hourly = moves.groupBy("station_id", F.to_date("h").alias("day"), "h").agg(
+        F.count_if(F.col("d") < 0).alias("departures"),
+        F.count_if(F.col("d") > 0).alias("arrivals"),
+        F.sum("d").alias("net"),
+    )
+    w = Window.partitionBy("station_id", "day").orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = hourly.withColumn("running", F.sum("net").over(w))
+    daily = running.groupBy("station_id", "day").agg(
+        F.sum("departures").cast("long").alias("departures"),
+        F.sum("arrivals").cast("long").alias("arrivals"),
+        F.min("running").cast("long").alias("lowest_running_net"),
+    )
+    return daily.withColumn("bikes_needed", F.greatest(F.lit(0).cast("long"), -F.col("lowest_running_net")))
+
+
 _FACT = f"({TRIPS_FACT_SQL})"
 
 # Reference SQL (DuckDB) of trips per start station.
@@ -274,3 +328,31 @@ SELECT trip_id, reasons, trip_duration_seconds, trip_distance_km FROM (
   FROM {_FACT} f
 ) WHERE len(reasons) > 0
 """
+
+# Reference SQL (DuckDB) of the speed profile.
+RIDER_SPEED_PROFILE_SQL = f"""
+SELECT user_type, rideable_type, CAST(hour(started_at AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS trips,
+  avg(trip_distance_km / (trip_duration_seconds / 3600.0)) AS avg_speed_kmh,
+  CAST(count(*) FILTER (WHERE trip_distance_km / (trip_duration_seconds / 3600.0) > 45.0) AS BIGINT) AS implausible
+FROM ({CLEAN_TRIPS_SQL}) c
+WHERE ride_id IS NOT NULL AND started_at IS NOT NULL AND trip_duration_seconds > 0 AND trip_distance_km < 8000
+GROUP BY 1, 2, 3
+"""
+
+# Reference SQL (DuckDB) of the rebalancing need.
+STATION_REBALANCING_NEED_SQL = f"""
+WITH m AS (
+  SELECT start_station_id AS station_id, date_trunc('hour', start_time_id AT TIME ZONE 'UTC') AS h, -1 AS d FROM {_FACT} f
+  UNION ALL
+  SELECT end_station_id, date_trunc('hour', end_time_id AT TIME ZONE 'UTC'), 1 FROM {_FACT} g
+), hr AS (
+  SELECT station_id, CAST(h AS DATE) AS day, h, count(*) FILTER (WHERE d < 0) AS departures,
+    count(*) FILTER (WHERE d > 0) AS arrivals, sum(d) AS net
+  FROM m WHERE station_id <> 'Unknown' AND h IS NOT NULL GROUP BY 1, 2, 3
+), r AS (
+  SELECT *, sum(net) OVER (PARTITION BY station_id, day ORDER BY h ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running FROM hr
+)
+SELECT station_id, day, CAST(sum(departures) AS BIGINT) AS departures, CAST(sum(arrivals) AS BIGINT) AS arrivals,
+  CAST(min(running) AS BIGINT) AS lowest_running_net, CAST(greatest(0, -min(running)) AS BIGINT) AS bikes_needed
+FROM r GROUP BY 1, 2
+"""
