@@ -73,3 +73,12 @@ def test_conflicting_copy_keeps_earliest_start(golden):
     r2 = clean_trips(golden).filter(F.col("ride_id") == "r2").first()
     assert r2["start_station_id"] == "100.10"
     assert r2["start_lat"] == 40.7501
+
+
+def test_strict_header_rejects_renamed_columns(spark, scratch):
+    path = f"{scratch}/bad.csv"
+    with open(path, "w") as fh:
+        fh.write(golden_csv().replace("ride_id,", "trip,", 1))
+    assert read_trip_csv(spark, path).count() == 9
+    with pytest.raises(Exception):
+        read_trip_csv(spark, path, strict_header=True).collect()

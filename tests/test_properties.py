@@ -96,3 +96,18 @@ def test_survivor_order_starts_with_times(spark):
                                "start_lat double, start_lng double, end_lat double, end_lng double, member_casual string, file_name string")
     df = df.withColumn("started_at", F.col("started_at").cast("timestamp")).withColumn("ended_at", F.col("ended_at").cast("timestamp"))
     assert dedup_rides(df).first()["rideable_type"] == "zzz_bike"
+
+
+def test_column_operators(spark):
+    from velostar.operators import columns as C
+
+    df = spark.createDataFrame([("a", None, "5"), ("a", float("nan"), "x"), (None, 2.0, "7")], "k string, v double, n string")
+    assert C.rename_columns(df, {"x": "k", "y": "k"}).columns == ["x", "y"]
+    assert C.add_constants(df, {"c": 1}).first()["c"] == 1
+    assert [r["n"] for r in C.cast_columns(df, {"n": "int"}).collect()] == [5, None, 7]
+    filled = C.fill_missing(df, {"k": "Unknown", "v": 0.0}).collect()
+    assert [(r["k"], r["v"]) for r in filled] == [("a", 0.0), ("a", 0.0), ("Unknown", 2.0)]
+    assert C.require(df, ["k", "v"]).count() == 1
+    assert C.distinct_rows(df, ["k"]).count() == 2
+    assert [r["n"] for r in C.limit_rows(df, 2, ["n"]).collect()] == ["5", "7"]
+    assert C.limit_rows(df, None, ["n"]).count() == 3

@@ -53,6 +53,8 @@ def enrich_trips(deduped: DataFrame, station_default: str = UNKNOWN, coordinate_
     """
     filled = {c: F.coalesce(F.col(c), F.lit(station_default)) for c in STATION_COLUMNS}
     coords = {c: fill_coordinate(F.col(c), coordinate_default) for c in COORDINATE_COLUMNS}
+    # Every step is an expression of the deduplicated row, so the whole
+    # enrichment is one projection.
     cols = {
         "ride_id": F.col("ride_id"),
         "rideable_type": F.col("rideable_type"),

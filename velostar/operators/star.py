@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.functions.time import calendar_parts, is_weekend, iso_day_of_week, parse_date
+from velostar.operators.columns import add_constants, distinct_rows, rename_columns, require
 from velostar.operators.cleaning import CLEAN_TRIPS_SQL
 from velostar.schemas import FACT_COLUMNS
 
@@ -29,12 +30,11 @@ def stations_dim(clean: DataFrame) -> DataFrame:
     both.  The distinct is a two-phase aggregate, so a busy station is
     combined inside each task before the shuffle.
     """
-    return clean.select(
-        F.col("start_station_id").alias("station_id"),
-        F.col("start_station_name").alias("station_name"),
-        F.col("start_lat").alias("latitude"),
-        F.col("start_lng").alias("longitude"),
-    ).distinct()
+    stations = rename_columns(
+        clean,
+        {"station_id": "start_station_id", "station_name": "start_station_name", "latitude": "start_lat", "longitude": "start_lng"},
+    )
+    return distinct_rows(stations, ["station_id", "station_name", "latitude", "longitude"])
 
 
 def users_dim(clean: DataFrame) -> DataFrame:
@@ -43,20 +43,16 @@ def users_dim(clean: DataFrame) -> DataFrame:
     Cleaned trips already hold one row per ``ride_id``, so no distinct (and
     no shuffle) is needed.
     """
-    return clean.select(
-        F.col("ride_id").alias("user_id"),
-        F.lit(USER_BIRTH_YEAR).alias("birth_year"),
-        F.lit(USER_GENDER).alias("gender"),
-    )
+    users = rename_columns(clean, {"user_id": "ride_id"})
+    return add_constants(users, {"birth_year": USER_BIRTH_YEAR, "gender": USER_GENDER})
 
 
 def bikes_dim(clean: DataFrame) -> DataFrame:
     """One placeholder bike per cleaned ride id; ``rideable_type`` is not used."""
-    return clean.select(
-        F.col("ride_id").alias("bike_id"),
-        F.lit(BIKE_TYPE).alias("bike_type"),
-        F.lit(BIKE_MANUFACTURER).alias("manufacturer"),
-        parse_date(BIKE_PURCHASE_DATE).alias("purchase_date"),
+    bikes = rename_columns(clean, {"bike_id": "ride_id"})
+    return add_constants(
+        bikes,
+        {"bike_type": BIKE_TYPE, "manufacturer": BIKE_MANUFACTURER, "purchase_date": parse_date(BIKE_PURCHASE_DATE)},
     )
 
 
@@ -71,7 +67,7 @@ def time_attributes(ts: F.Column) -> dict[str, F.Column]:
 
 def time_dim(clean: DataFrame) -> DataFrame:
     """One row per distinct start instant (full precision), NULL included once."""
-    t = clean.select(F.col("started_at").alias("time_id")).distinct()
+    t = distinct_rows(rename_columns(clean, {"time_id": "started_at"}), ["time_id"])
     attrs = time_attributes(F.col("time_id"))
     return t.select("time_id", *[v.alias(k) for k, v in attrs.items()])
 
@@ -82,7 +78,7 @@ def trips_fact(clean: DataFrame) -> DataFrame:
     ``trip_id``, ``user_id`` and ``bike_id`` all carry the ride id; negative
     and NULL durations are kept for the audits to report.
     """
-    return clean.filter(F.col("ride_id").isNotNull()).select(*fact_columns())
+    return require(clean, ["ride_id"]).select(*fact_columns())
 
 
 def fact_columns() -> list[F.Column]:

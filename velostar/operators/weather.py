@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from velostar.functions.weather import parse_weather
 from velostar.operators.cleaning import CLEAN_TRIPS_SQL
+from velostar.operators.columns import distinct_rows, limit_rows, require
 from velostar.operators.dedup import first_by_order
 
 PARSED_COLUMNS = ["temperature_c", "precipitation_mm", "weather_condition"]
@@ -56,19 +57,25 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     return best.drop("_f", "_l")
 
 
-def start_keys(clean: DataFrame) -> DataFrame:
-    """Distinct (started_at, start_lat, start_lng) of trips with a start time."""
-    return clean.filter(F.col("started_at").isNotNull()).select("started_at", "start_lat", "start_lng").distinct()
+def start_keys(clean: DataFrame, limit: int | None = None) -> DataFrame:
+    """Distinct (started_at, start_lat, start_lng) of trips with a start time.
+
+    ``limit`` keeps only the first keys by time and position (no cap by
+    default).
+    """
+    keys = distinct_rows(require(clean, ["started_at"]), ["started_at", "start_lat", "start_lng"])
+    return limit_rows(keys, limit, ["started_at", "start_lat", "start_lng"])
 
 
-def weather_dim(clean: DataFrame, responses: DataFrame) -> DataFrame:
+def weather_dim(clean: DataFrame, responses: DataFrame, limit: int | None = None) -> DataFrame:
     """Weather at each distinct trip start instant and position.
 
     A key takes the recorded answer with equal position and ``dt`` equal to
     the start cut to whole epoch seconds; keys without an answer give no row.
     Two positions at one instant give two rows with one ``time_id``.
+    ``limit`` caps the keys (first by time and position); off by default.
     """
-    keys = start_keys(clean).select(
+    keys = start_keys(clean, limit).select(
         F.col("started_at").alias("time_id"),
         F.col("start_lat").alias("latitude"),
         F.col("start_lng").alias("longitude"),
@@ -140,17 +147,18 @@ def _caller(provider: Provider) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
     return call
 
 
-def lookup_keys(clean: DataFrame) -> DataFrame:
-    """Distinct (start_lat, start_lng, epoch second) of trips with a start time."""
-    return (
-        clean.filter(F.col("started_at").isNotNull())
-        .select(
-            F.col("start_lat").alias("latitude"),
-            F.col("start_lng").alias("longitude"),
-            F.unix_seconds("started_at").alias("dt"),
-        )
-        .distinct()
+def lookup_keys(clean: DataFrame, limit: int | None = None) -> DataFrame:
+    """Distinct (start_lat, start_lng, epoch second) of trips with a start time.
+
+    ``limit`` keeps only the first keys by time and position (no cap by
+    default).
+    """
+    keys = require(clean, ["started_at"]).select(
+        F.col("start_lat").alias("latitude"),
+        F.col("start_lng").alias("longitude"),
+        F.unix_seconds("started_at").alias("dt"),
     )
+    return limit_rows(distinct_rows(keys, ["latitude", "longitude", "dt"]), limit, ["dt", "latitude", "longitude"])
 
 
 def call_provider(keys: DataFrame, provider: Provider = offline_provider, partitions: int | None = None) -> DataFrame:

@@ -21,15 +21,16 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _STRING_CELLS = ", ".join(f"`{c}` string" for c in TRIP_COLUMNS)
 
 
-def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_trip_csv(spark: SparkSession, path: str, strict_header: bool = False) -> DataFrame:
     """Every headered trip CSV under ``path`` (a file, folder or glob).
 
     Spark reads the files in parallel, split by size; the declared schema
-    means no inference pass.
+    means no inference pass.  Cells bind by position; with
+    ``strict_header`` a file whose header names other columns is an error.
     """
     return (
         spark.read.schema(TRIP_SCHEMA)
-        .options(header=True, timestampFormat=TIME_PATTERN, **CSV_OPTIONS)
+        .options(header=True, timestampFormat=TIME_PATTERN, enforceSchema=not strict_header, **CSV_OPTIONS)
         .csv(path)
     )
 
