@@ -82,3 +82,11 @@ def test_strict_header_rejects_renamed_columns(spark, scratch):
     assert read_trip_csv(spark, path).count() == 9
     with pytest.raises(Exception):
         read_trip_csv(spark, path, strict_header=True).collect()
+
+
+def test_time_series_with_and_without_dimension(golden):
+    clean = clean_trips(golden)
+    fact = star.trips_fact(clean)
+    a = sorted(map(tuple, analytics.trip_time_series(fact).collect()), key=repr)
+    b = sorted(map(tuple, analytics.trip_time_series(fact, star.time_dim(clean)).collect()), key=repr)
+    assert a == b and len(a) == 5

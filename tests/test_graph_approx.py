@@ -70,6 +70,7 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+# Random fact rows made up for the test.
 def _fact(spark, n=20_000, seed=5):
     rnd = random.Random(seed)
     rows = []

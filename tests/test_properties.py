@@ -34,6 +34,7 @@ def test_distance_symmetric_and_bounded(spark, pts):
         assert math.isclose(f, b, rel_tol=1e-9, abs_tol=1e-9)
 
 
+# Random raw rows made up for the test, with NULL ids, NaN and repeated keys.
 def _raw_rows(n=400, seed=3):
     rnd = random.Random(seed)
     rows = []

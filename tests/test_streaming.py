@@ -9,6 +9,7 @@ from velostar.streaming import trips
 from tests.fixtures import golden_zip
 
 
+# Trip rows made up for the test.
 def _rows(file_name, ids, start="2024-01-05 08:00:00", station="1.10"):
     return [
         (i, "classic_bike", start, "2024-01-05 08:10:00", "A", station, "B", "2.10", 40.7, -73.9, 40.71, -73.91, "member", file_name)

@@ -19,6 +19,7 @@ def test_setup_is_idempotent(spark, scratch):
     assert len(first) == sum(len(c) for c in STAR_TABLES.values())
 
 
+# A fact row made up for the test.
 def _fact_row(spark, user_type):
     return spark.createDataFrame(
         [("t1", "1.10", "2.10", None, None, "t1", "t1", 60, 1.0, user_type)],

@@ -407,23 +407,27 @@ def station_connected_components(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def station_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Geographic zones of stations and how self-contained their trips are."""
-    clean = _cleaned(spark, tables_dir)
+    """Geographic zones of stations and how self-contained their trips are.
+
+    The cleaned trips feed two branches, so they are checkpointed once
+    rather than deduplicated twice.
+    """
+    clean = _cleaned(spark, tables_dir).checkpoint()
     return graph.zone_clusters(clean, star.trips_fact(clean))
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted durations of trips after the training cut-off."""
-    return models.trip_duration_model(_cleaned(spark, tables_dir))
+    return models.trip_duration_model(_cleaned(spark, tables_dir).checkpoint())
 
 
 def rider_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each later ride is by a casual rider."""
-    return models.rider_type_classifier(dedup_rides(_raw(spark, tables_dir)))
+    return models.rider_type_classifier(dedup_rides(_raw(spark, tables_dir)).checkpoint())
 
 
 def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures per station forecast for the 24 hours after the history."""
-    clean = _cleaned(spark, tables_dir)
+    clean = _cleaned(spark, tables_dir).checkpoint()
     w = weather.weather_dim(clean, _responses(spark, tables_dir))
     return models.station_demand_forecast(star.trips_fact(clean), w)

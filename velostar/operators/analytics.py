@@ -49,25 +49,30 @@ def avg_duration_by_user_type(fact: DataFrame) -> DataFrame:
 def trip_time_series(fact: DataFrame, time_dim: DataFrame | None = None) -> DataFrame:
     """Trips, mean minutes and total km per (year, month, day, hour) of the start.
 
-    The fact is first reduced to one row per start instant (partial counts
-    and sums), so at most one row per instant goes further.  With a
-    ``time_dim``, calendar parts come from a join with it; without one they
-    are computed from the instant, which gives the same values for a time
-    dimension built from the same trips and saves reading it.  Facts without
-    a start time form the group with NULL parts.
+    Without a ``time_dim`` the calendar parts are computed from the start
+    instant (the same values a time dimension built from these trips holds)
+    and the fact is grouped by them directly: each task's partial aggregate
+    is one row per hour, so almost nothing is shuffled.  With a
+    ``time_dim`` the fact is first reduced to one row per start instant and
+    then joined with the dimension for its parts.  Facts without a start
+    time form the group with NULL parts.
     """
+    measures = [
+        F.count(F.lit(1)).alias("trips"),
+        _mean_minutes().alias("avg_duration_minutes"),
+        F.sum("trip_distance_km").alias("total_distance_km"),
+    ]
+    if time_dim is None:
+        parts = calendar_parts(F.col("start_time_id"))
+        return fact.groupBy(*[v.alias(k) for k, v in parts.items()]).agg(*measures)
     per_instant = fact.groupBy("start_time_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("trip_duration_seconds").alias("dur_sum"),
         F.count("trip_duration_seconds").alias("dur_n"),
         F.sum("trip_distance_km").alias("km"),
     )
-    if time_dim is None:
-        parts = calendar_parts(F.col("start_time_id"))
-        joined = per_instant.select("*", *[v.alias(k) for k, v in parts.items()])
-    else:
-        dims = time_dim.select(F.col("time_id").alias("start_time_id"), "year", "month", "day", "hour")
-        joined = per_instant.join(dims, "start_time_id", "left")
+    dims = time_dim.select(F.col("time_id").alias("start_time_id"), "year", "month", "day", "hour")
+    joined = per_instant.join(dims, "start_time_id", "left")
     return joined.groupBy("year", "month", "day", "hour").agg(
         F.sum("n").alias("trips"),
         (F.sum("dur_sum") / F.sum("dur_n") / F.lit(60.0)).alias("avg_duration_minutes"),
