@@ -21,7 +21,7 @@ from velostar.operators.dedup import dedup_rides
 from velostar.plans import ingest as ingest_plan
 from velostar.plans import star_transform
 from velostar.plans.warehouse import Warehouse
-from velostar.session import ensure_utc, run_folder
+from velostar.session import ensure_utc, run_folder, shared_root
 from velostar.sources.archives import expand_archives
 from velostar.sources.tables import read_table
 
@@ -35,6 +35,12 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(_raw(spark, tables_dir))
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    # Written once to the shared checkpoint folder and read back.
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.trips_fact(_cleaned(spark, tables_dir))
 
@@ -412,22 +418,22 @@ def station_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     The cleaned trips feed two branches, so they are checkpointed once
     rather than deduplicated twice.
     """
-    clean = _cleaned(spark, tables_dir).checkpoint()
+    clean = _checkpointed(_cleaned(spark, tables_dir))
     return graph.zone_clusters(clean, star.trips_fact(clean))
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted durations of trips after the training cut-off."""
-    return models.trip_duration_model(_cleaned(spark, tables_dir).checkpoint())
+    return models.trip_duration_model(_checkpointed(_cleaned(spark, tables_dir)))
 
 
 def rider_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each later ride is by a casual rider."""
-    return models.rider_type_classifier(dedup_rides(_raw(spark, tables_dir)).checkpoint())
+    return models.rider_type_classifier(_checkpointed(dedup_rides(_raw(spark, tables_dir))))
 
 
 def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures per station forecast for the 24 hours after the history."""
-    clean = _cleaned(spark, tables_dir).checkpoint()
+    clean = _checkpointed(_cleaned(spark, tables_dir))
     w = weather.weather_dim(clean, _responses(spark, tables_dir))
     return models.station_demand_forecast(star.trips_fact(clean), w)
