@@ -116,3 +116,23 @@ def test_rider_classifier_auc(spark, sf):
     j = scored.join(rides.select("ride_id", (F.col("member_casual") == "casual").cast("double").alias("label")), "ride_id")
     assert scored.agg(F.min("p_casual"), F.max("p_casual")).first()[0] >= 0.0
     assert BinaryClassificationEvaluator(rawPredictionCol="p_casual", labelCol="label").evaluate(j) >= 0.65
+
+
+def test_zone_clusters_cover_stations(spark, sf):
+    zones = jobs.station_zone_clusters(spark, sf)
+    rows = zones.collect()
+    assert len(rows) == len({r["station_id"] for r in rows})
+    assert all(0 <= r["zone"] < 12 for r in rows)
+    assert all(r["same_zone_share"] is None or 0.0 <= r["same_zone_share"] <= 1.0 for r in rows)
+    stations = jobs.clean_trips(spark, sf).filter((F.col("start_station_id") != "Unknown") & ((F.col("start_lat") != 0) | (F.col("start_lng") != 0)))
+    assert zones.count() == stations.select("start_station_id").distinct().count()
+
+
+def test_demand_forecast_shape(spark, sf):
+    fc = jobs.station_demand_forecast(spark, sf)
+    fact = jobs.trips_fact(spark, sf).filter(F.col("start_time_id").isNotNull() & (F.col("start_station_id") != "Unknown"))
+    stations = fact.select("start_station_id").distinct().count()
+    assert fc.count() == 24 * stations
+    assert fc.filter(F.col("forecast_departures") < 0).count() == 0
+    last = fact.agg(F.max(F.date_trunc("hour", "start_time_id"))).first()[0]
+    assert fc.agg(F.min("hour")).first()[0] > last

@@ -12,7 +12,6 @@ they read back.  Run one from the command line with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from velostar.operators import analytics, approx, graph, joins, models, quality, repair, star, weather
