@@ -75,7 +75,7 @@ class Warehouse:
         nothing.
         """
         s = self.spark
-        s.sql(f"CREATE DATABASE IF NOT EXISTS {self.db}")
+        s.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}/_database'")
         for t in STAR_LOAD_ORDER:
             cols = ", ".join(f"`{c}` {d.upper()}" for c, d in STAR_TABLES[t])
             s.sql(
