@@ -213,9 +213,14 @@ def foreign_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clustered_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact written range-partitioned and sorted by start time, read back."""
+    """The fact written range-partitioned and sorted by start time, read back.
+
+    Range partitioning samples its input before the write; the fact is
+    checkpointed first so that sampling and writing read the same copy
+    instead of cleaning the trips twice.
+    """
     path = f"{run_folder(spark, 'clustered_fact')}/trips_fact"
-    return star_transform.clustered_fact_write(_fact(spark, tables_dir), path)
+    return star_transform.clustered_fact_write(_checkpointed(_fact(spark, tables_dir)), path)
 
 
 # -- raw-data quality ----------------------------------------------------

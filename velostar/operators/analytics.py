@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostar.functions.time import calendar_parts, iso_day_of_week, month_key
+from velostar.operators.columns import roles
 from velostar.operators.cleaning import CLEAN_TRIPS_SQL
 from velostar.operators.star import TRIPS_FACT_SQL
 
@@ -92,22 +93,17 @@ def station_pair_flows(fact: DataFrame) -> DataFrame:
 def station_daily_net_flow(fact: DataFrame, unknown: str = "Unknown") -> DataFrame:
     """Departures, arrivals and net inflow per station and UTC day.
 
-    Departures and arrivals are tagged rows of one union, aggregated once:
-    a single shuffle instead of two aggregations and a full outer join.
+    Each trip yields a departure row and an arrival row in one pass
+    (``roles``), aggregated once: a single shuffle of partial sums instead
+    of two aggregations and a full outer join.
     """
-    dep = fact.select(
-        F.col("start_station_id").alias("station_id"),
-        F.to_date("start_time_id").alias("day"),
-        F.lit(1).alias("d"),
-        F.lit(0).alias("a"),
-    )
-    arr = fact.select(
-        F.col("end_station_id").alias("station_id"),
-        F.to_date("end_time_id").alias("day"),
-        F.lit(0).alias("d"),
-        F.lit(1).alias("a"),
-    )
-    moves = dep.unionByName(arr).filter((F.col("station_id") != unknown) & F.col("day").isNotNull())
+    moves = roles(
+        fact,
+        [
+            {"station_id": F.col("start_station_id"), "day": F.to_date("start_time_id"), "d": F.lit(1), "a": F.lit(0)},
+            {"station_id": F.col("end_station_id"), "day": F.to_date("end_time_id"), "d": F.lit(0), "a": F.lit(1)},
+        ],
+    ).filter((F.col("station_id") != unknown) & F.col("day").isNotNull())
     out = moves.groupBy("station_id", "day").agg(
         F.sum("d").cast("long").alias("departures"),
         F.sum("a").cast("long").alias("arrivals"),
@@ -226,9 +222,13 @@ def station_rebalancing_need(fact: DataFrame, unknown: str = "Unknown") -> DataF
     day.  Output: ``station_id, day, departures, arrivals,
     lowest_running_net, bikes_needed``.
     """
-    dep = fact.select(F.col("start_station_id").alias("station_id"), F.date_trunc("hour", "start_time_id").alias("h"), F.lit(-1).alias("d"))
-    arr = fact.select(F.col("end_station_id").alias("station_id"), F.date_trunc("hour", "end_time_id").alias("h"), F.lit(1).alias("d"))
-    moves = dep.unionByName(arr).filter((F.col("station_id") != unknown) & F.col("h").isNotNull())
+    moves = roles(
+        fact,
+        [
+            {"station_id": F.col("start_station_id"), "h": F.date_trunc("hour", "start_time_id"), "d": F.lit(-1)},
+            {"station_id": F.col("end_station_id"), "h": F.date_trunc("hour", "end_time_id"), "d": F.lit(1)},
+        ],
+    ).filter((F.col("station_id") != unknown) & F.col("h").isNotNull())
     hourly = moves.groupBy("station_id", F.to_date("h").alias("day"), "h").agg(
         F.count_if(F.col("d") < 0).alias("departures"),
         F.count_if(F.col("d") > 0).alias("arrivals"),

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velostar.session import shared_root
+
 
 def active_stations_per_day(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct start stations and exact trips per UTC day."""
@@ -101,7 +103,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2_00
     distributed; only the values over the threshold come out.
     """
     local = df.select(column).mapInPandas(_misra_gries(k, column), SUMMARY_SCHEMA)
-    merged = local.groupBy("key").agg(F.sum("count").alias("c"), F.sum("n").alias("n"))
+    # The merged summary (at most k counters per task) feeds two branches,
+    # so it is checkpointed rather than recomputed from the input.
+    shared_root(df.sparkSession)
+    merged = local.groupBy("key").agg(F.sum("count").alias("c"), F.sum("n").alias("n")).checkpoint()
     total = merged.filter(F.col("key") == _TOTAL).select(F.lit(1).alias("_g"), F.col("n").alias("total_rows"))
     values = merged.filter((F.col("key") != _TOTAL) | F.col("key").isNull()).withColumn("_g", F.lit(1))
     bound = F.lit(share - 1.0 / (k + 1))

@@ -60,3 +60,17 @@ def limit_rows(df: DataFrame, n: int | None, order_by: Sequence[str]) -> DataFra
     if n is None:
         return df
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
+
+
+def roles(df: DataFrame, variants: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """One output row per input row and variant, from a single pass over ``df``.
+
+    Each variant maps output names to expressions of the input row (for
+    instance the start and the end station of a trip).  The variants are
+    exploded from an array of structs, so the input is read and computed
+    once, where a union of per-variant selects would evaluate it once per
+    variant.
+    """
+    names = list(variants[0])
+    structs = [F.struct(*[v[n].alias(n) for n in names]) for v in variants]
+    return df.select(F.explode(F.array(*structs)).alias("_r")).select(*[F.col(f"_r.{n}").alias(n) for n in names])

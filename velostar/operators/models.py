@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from velostar.functions.time import duration_seconds, iso_day_of_week
 from velostar.functions.geo import haversine_km
 from velostar.functions.trips import fill_coordinate
+from velostar.session import shared_root
 
 # Trips before this UTC instant train; later ones are scored.
 DEFAULT_CUTOFF = _dt.datetime(2024, 5, 1, tzinfo=_dt.timezone.utc)
@@ -155,7 +156,9 @@ def station_demand_forecast(fact: DataFrame, weather: DataFrame | None = None, h
     by the condition of the latest recorded hour.  Returns
     ``station_id, hour, forecast_departures``.
     """
-    dep = hourly_departures(fact)
+    # Hourly departures feed the span, the profile and the trend.
+    shared_root(fact.sparkSession)
+    dep = hourly_departures(fact).checkpoint()
     span = dep.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
     if span["lo"] is None:
         return fact.sparkSession.createDataFrame([], "station_id string, hour timestamp, forecast_departures double")

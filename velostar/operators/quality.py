@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velostar.operators.columns import roles
 from velostar.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RIDE_LOG_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 
 
@@ -69,8 +70,16 @@ def warehouse_key_audit(trips: DataFrame, stations: DataFrame) -> DataFrame:
     rows = []
     for table, df, key in [("loaded_trips", trips, "trip_id"), ("loaded_stations", stations, "station_id")]:
         kc = key_counts(df, key)
-        rows.append(kc.select(F.lit("null_key").alias("check"), F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.col("null_keys").alias("n")))
-        rows.append(kc.select(F.lit("duplicate_key").alias("check"), F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.col("duplicate_keys").alias("n")))
+        # Both key checks come out of the one aggregate.
+        checks = kc.select(
+            F.explode(
+                F.array(
+                    F.struct(F.lit("null_key").alias("check"), F.col("null_keys").alias("n")),
+                    F.struct(F.lit("duplicate_key").alias("check"), F.col("duplicate_keys").alias("n")),
+                )
+            ).alias("c")
+        )
+        rows.append(checks.select("c.check", F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "c.n"))
         rows.append(repeated_rows(df).select(F.lit("repeated_row").alias("check"), F.lit(table).alias("table_name"), F.lit(None).cast("string").alias("column_name"), "n"))
     for col in ["start_station_id", "end_station_id"]:
         rows.append(
@@ -97,21 +106,21 @@ def station_conflict_report(raw: DataFrame) -> DataFrame:
     both once: the end role of such a row carries weight 0.
     """
 
-    def role(prefix: str, weight: F.Column) -> DataFrame:
+    def role(prefix: str, weight: F.Column) -> dict[str, F.Column]:
         lat, lng = F.col(f"{prefix}_lat"), F.col(f"{prefix}_lng")
         valid = lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
-        return raw.select(
-            F.col(f"{prefix}_station_id").alias("station_id"),
-            F.lower(F.trim(F.col(f"{prefix}_station_name"))).alias("name"),
-            F.when(valid, F.struct(_round4(lat).alias("lat"), _round4(lng).alias("lng"))).alias("pos"),
-            weight.alias("w"),
-        )
+        return {
+            "station_id": F.col(f"{prefix}_station_id"),
+            "name": F.lower(F.trim(F.col(f"{prefix}_station_name"))),
+            "pos": F.when(valid, F.struct(_round4(lat).alias("lat"), _round4(lng).alias("lng"))),
+            "w": weight,
+        }
 
     same = F.coalesce(F.col("start_station_id") == F.col("end_station_id"), F.lit(False))
-    roles = role("start", F.lit(1)).unionByName(role("end", F.when(same, 0).otherwise(1)))
-    roles = roles.filter(F.col("station_id").isNotNull())
+    both = roles(raw, [role("start", F.lit(1)), role("end", F.when(same, 0).otherwise(1))])
+    both = both.filter(F.col("station_id").isNotNull())
     # Pre-aggregate to distinct (id, name, position) before counting distincts.
-    per = roles.groupBy("station_id", "name", "pos").agg(F.sum("w").alias("w"))
+    per = both.groupBy("station_id", "name", "pos").agg(F.sum("w").alias("w"))
     out = per.groupBy("station_id").agg(
         F.count_distinct("name").alias("n_names"),
         F.count_distinct("pos").alias("n_positions"),

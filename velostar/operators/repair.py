@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velostar.operators.columns import roles
 from velostar.operators.dedup import first_by_order
 from velostar.schemas import FACT_COLUMNS
 
@@ -14,11 +15,15 @@ def merge_fact(target: DataFrame, source: DataFrame, key: str = "trip_id") -> Da
 
     Every key of the source keeps exactly its source row; other keys keep
     their target rows with exact repeats collapsed.  Applying the merge again
-    with the same source gives the same rows.
+    with the same source gives the same rows.  Both inputs are read once:
+    their rows are tagged, exact repeats collapse in a two-phase distinct,
+    and a window over each key keeps the source side where it exists.
     """
-    keys = source.select(key).distinct()
-    kept = target.join(keys, key, "left_anti").distinct()
-    return kept.unionByName(source.select(*target.columns))
+    cols = target.columns
+    tagged = target.select(*cols, F.lit(0).alias("_src")).unionByName(source.select(*cols, F.lit(1).alias("_src")))
+    rows = tagged.distinct()
+    has_source = F.max("_src").over(Window.partitionBy(key))
+    return rows.withColumn("_any", has_source).filter(F.col("_src") == F.col("_any")).select(*cols)
 
 
 def fact_copies(fact: DataFrame) -> DataFrame:
@@ -43,8 +48,7 @@ def one_station_row(stations: DataFrame, trips: DataFrame) -> DataFrame:
     counts = variants.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_variants"))
     present = best.join(counts, "station_id")
     used = (
-        trips.select(F.col("start_station_id").alias("station_id"))
-        .unionByName(trips.select(F.col("end_station_id").alias("station_id")))
+        roles(trips, [{"station_id": F.col("start_station_id")}, {"station_id": F.col("end_station_id")}])
         .filter(F.col("station_id").isNotNull())
         .distinct()
     )
