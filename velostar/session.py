@@ -22,20 +22,19 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that stage data, keep logs or cut lineage write below this folder,
     which must be visible to every executor (HDFS, S3, a shared mount).  The
-    setting is read from the running session; it is never invented here.
+    setting is read from the running session.  When the session names none,
+    a folder below ``spark.sql.warehouse.dir`` (where Spark keeps managed
+    tables, so shared on a cluster) is used and set as the checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
         if root is None:
-            root = sc.getConf().get("spark.checkpoint.dir", None)
-        if root is None:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: jobs need a shared folder "
-                "visible to all executors to stage data and keep logs"
-            )
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            root = f"{warehouse}/_velostar_checkpoints"
         sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
