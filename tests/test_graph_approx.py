@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from velostar.operators import approx, graph
@@ -70,6 +71,24 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+
+def test_components_settle_on_long_chain(spark):
+    # A 400-station chain with shuffled ids plus a separate triangle, made up for the test:
+    # one neighbour hop per round would need about 400 rounds.
+    rnd = random.Random(11)
+    ids = [f"C{i:04d}" for i in range(400)]
+    rnd.shuffle(ids)
+    pairs = list(zip(ids, ids[1:])) + [("T1", "T2"), ("T2", "T3"), ("T3", "T1")]
+    got = {r["station_id"]: (r["component"], r["size"]) for r in graph.connected_components(_edges(spark, pairs), max_rounds=40).collect()}
+    want = {x: (min(ids), 400) for x in ids} | {t: ("T1", 3) for t in ["T1", "T2", "T3"]}
+    assert got == want
+
+
+def test_components_refuse_unsettled_labels(spark):
+    pairs = [(f"C{i:03d}", f"C{i + 1:03d}") for i in range(50)]
+    with pytest.raises(RuntimeError):
+        graph.connected_components(_edges(spark, pairs), max_rounds=2)
+
 # Random fact rows made up for the test.
 def _fact(spark, n=20_000, seed=5):
     rnd = random.Random(seed)
