@@ -48,6 +48,11 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[k] - v) / v < 1e-4
 
 
+
+def test_pagerank_refuses_unsettled_ranks(spark):
+    with pytest.raises(RuntimeError):
+        graph.pagerank(_edges(spark, _pairs()), max_iter=2)
+
 def test_components_match_union_find(spark):
     pairs = _pairs()
     parent = {}
