@@ -49,14 +49,44 @@ def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_key: s
 
 
 def foreign_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Orphan counts for the seven declared foreign keys."""
-    parts = [
-        orphan_count(tables[ct], cc, tables[pt], pk).select(
-            F.lit(ct).alias("table_name"), F.lit(cc).alias("column_name"), "orphans"
+    """Orphan counts for the seven declared foreign keys.
+
+    Keys are audited together per key type (ids and instants): each child
+    table is read once, its key columns turned into ``(table, column,
+    parent, value)`` rows and reduced to one row per distinct value before
+    the shuffle, and one anti join against the distinct keys of all parents
+    of that type finds the orphans.  Two such passes replace seven separate
+    scans, aggregations and joins; a value held by a third of all rows still
+    moves as one row.
+    """
+    by_type: dict[str, list[tuple[str, str, str, str]]] = {}
+    for ct, cc, pt, pk in FOREIGN_KEYS:
+        by_type.setdefault(tables[ct].schema[cc].dataType.simpleString(), []).append((ct, cc, pt, pk))
+    found = []
+    for fks in by_type.values():
+        values = []
+        for ct in dict.fromkeys(ct for ct, _, _, _ in fks):
+            cols = [
+                F.struct(F.lit(ct).alias("table_name"), F.lit(cc).alias("column_name"), F.lit(pt).alias("parent"), F.col(cc).alias("value"))
+                for c, cc, pt, _ in fks
+                if c == ct
+            ]
+            values.append(tables[ct].select(F.explode(F.array(*cols)).alias("k")).select("k.*"))
+        counts = _union(values).filter(F.col("value").isNotNull()).groupBy("table_name", "column_name", "parent", "value").agg(
+            F.count(F.lit(1)).alias("_n")
         )
-        for ct, cc, pt, pk in FOREIGN_KEYS
-    ]
-    return _union(parts)
+        keys = _union(
+            [tables[pt].select(F.lit(pt).alias("parent"), F.col(pk).alias("value")) for pt, pk in dict.fromkeys((pt, pk) for _, _, pt, pk in fks)]
+        ).filter(F.col("value").isNotNull()).distinct()
+        missing = counts.join(keys, ["parent", "value"], "left_anti")
+        found.append(missing.groupBy("table_name", "column_name").agg(F.sum("_n").alias("_orphans")))
+    spark = next(iter(tables.values())).sparkSession
+    declared = spark.createDataFrame([(ct, cc) for ct, cc, _, _ in FOREIGN_KEYS], "table_name string, column_name string")
+    # At most one row per declared key, so the side is as small as the key list.
+    counted = F.broadcast(_union(found))
+    return declared.join(counted, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce("_orphans", F.lit(0)).cast("long").alias("orphans")
+    )
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
