@@ -1,4 +1,7 @@
-"""Each query against its DuckDB reference SQL over the sf0.01 tables."""
+"""Each query against its DuckDB reference SQL over the sf0.01 tables and the odd tables.
+
+The odd tables hold NULLs, repeated rows and repeated keys.
+"""
 
 import pytest
 
@@ -57,20 +60,7 @@ def test_query_matches_reference_sql(spark, data_root, name):
     assert_same(getattr(jobs, name)(spark, tables), tables, CASES[name])
 
 
-ODD_CASES = [
-    "clean_trips",
-    "star_join",
-    "duplicate_ride_report",
-    "raw_null_profile",
-    "station_rebalancing_need",
-    "station_conflict_report",
-    "foreign_key_audit",
-    "star_key_audit",
-    "warehouse_key_audit",
-]
-
-
-@pytest.mark.parametrize("name", ODD_CASES)
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     tables = f"{data_root}/odd"
     assert_same(getattr(jobs, name)(spark, tables), tables, CASES[name])
