@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from velostar.operators.cleaning import enrich_trips
 from velostar.operators.dedup import first_by_order
+from velostar.operators.joins import broadcast_if_small
 from velostar.operators.star import fact_columns
 from velostar.schemas import SURVIVOR_ORDER, TRIP_COLUMNS
 from velostar.sources.archives import expand_archives, select_months
@@ -125,7 +126,9 @@ def ingest_new_files(raw: DataFrame, warehouse, files: FileLog, run_id: str, sta
     files are recorded makes the next run find their trips already loaded,
     so it appends nothing twice.  Returns the number of new files.
     """
-    seen = files.seen().select("file_name").distinct()
+    # One row per recorded file: broadcast after a size check, so the raw
+    # rows are not shuffled by file name, where one file may hold most rows.
+    seen = broadcast_if_small(files.seen().select("file_name").distinct())
     new_rows = raw.join(seen, "file_name", "left_anti")
     new_files = new_rows.select("file_name").distinct()
     n_files = new_files.count()
