@@ -39,3 +39,14 @@ def test_clustered_files_do_not_overlap(spark, data_root, scratch):
     ranges.sort()
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi < lo
+
+
+def test_foreign_key_audit_reads_the_fact_once_per_key_type(spark, data_root):
+    plan = _plan(jobs.foreign_key_audit(spark, f"{data_root}/sf0.01"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    ids = ["start_station_id", "end_station_id", "user_id", "bike_id"]
+    instants = ["start_time_id", "end_time_id"]
+    # All id keys come from one fact scan and both instant keys from another.
+    assert sum(all(f"{c}#" in line for c in ids) for line in scans) == 1
+    assert sum(all(f"{c}#" in line for c in instants) for line in scans) == 1
+    assert sum("start_station_id#" in line for line in scans) == 1
