@@ -43,20 +43,12 @@ def made_rows():
     return rows + [(500 + i, base.upper()) for i in range(5)]
 
 
-def test_groups_match_brute_force(spark):
-    rows, percent = made_rows(), 80
-    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in find(docs, percent=percent).collect()}
-    assert got == brute_force(rows, percent)
-
-
-def test_pivot_rounds_lose_no_link(spark, monkeypatch):
+def test_groups_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)  # so that buckets of this small table are compared in blocks
     rows = made_rows()
-    # Pairs of a bucket are listed only once no pivot round is left.
-    monkeypatch.setattr(near_duplicates, "PIVOT_ROUNDS", 1)
-    docs = spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA)
-    got = {r.doc_id: r.component_id for r in find(docs, percent=85).collect()}
-    assert got == {i: c for i, (_, c, _) in brute_force(rows, 85).items()}
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in find(docs, percent=80).collect()}
+    assert got == brute_force(rows, 80)
 
 
 def test_null_ids_repeated_rows_and_no_rows(spark):

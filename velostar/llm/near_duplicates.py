@@ -4,9 +4,10 @@
    signature.  Texts with equal sets form one class, so exact copies cost
    nothing later on.
 2. Signatures are cut into bands; classes that agree on a band share a
-   bucket.  A bucket gives no pairs of all its members: each member is paired
-   with the bucket's first one, and after linked members have been grouped,
-   only members of different groups are still compared.
+   bucket.  Each member is paired with the bucket's first one, and after
+   linked members have been grouped, only members of different groups are
+   still compared, inside tasks and block by block, so a bucket never gives
+   all its pairs.
 3. Candidates are compared signature batch by signature batch.  After each
    batch, pairs whose similarity can hardly reach the threshold, given the
    matches so far, are dropped (BayesLSH, Satuluri and Parthasarathy, 2012).
@@ -21,17 +22,17 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm.components import components
 from velostar.llm.staging import small_side, staged
 from velostar.llm.words import WHITE_SPACE, WordHasher, run_hashes, text_bytes
 
-BAND_ROWS = 5
+BAND_ROWS = 8
 BATCH = 20
-# Rounds that pair a bucket's members with one of them, before all open pairs are listed.
-PIVOT_ROUNDS = 8
+# Members of a bucket on each side of one comparison; a fuller bucket is compared block by block.
+BLOCK = 256
 
 
 def bands_for(percent: int, miss: float) -> int:
@@ -67,7 +68,11 @@ def _shingle_sets(hasher: WordHasher, texts: pa.Array, words: int) -> Iterator[n
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, length: int) -> DataFrame:
-    """``id, n_shingles, key1, key2, signature``; equal keys mean equal shingle sets."""
+    """``id, n_shingles, key1, key2, bands, signature``; equal keys mean equal shingle sets.
+
+    A signature keeps one byte of each MinHash value; its bands are hashes of
+    eight whole values.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WHITE_SPACE)
@@ -75,46 +80,98 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, length:
         factor = random.integers(0, 2**63, length, np.uint64) * np.uint64(2) + np.uint64(1)
         shift = random.integers(0, 2**63, length, np.uint64)
         for batch in batches:
-            sizes, keys, values = [], [], []
+            sizes, keys, bands, values = [], [], [], []
             for shingles in _shingle_sets(hasher, batch.column(1), words):
                 least = np.full(length, 2**32 - 1, np.uint64)
                 for i in range(0, len(shingles), 2048):
                     least = np.minimum(least, ((shingles[i : i + 2048, None] * factor + shift) >> np.uint64(32)).min(axis=0))
                 sizes.append(len(shingles))
                 keys.append(np.frombuffer(blake2b(shingles.tobytes(), digest_size=16).digest(), np.int64))
-                values.append(least.astype(np.uint32).view(np.int32))
+                bands.append(run_hashes(least, BAND_ROWS)[: length - BAND_ROWS + 1 : BAND_ROWS].view(np.int64))
+                values.append((least & np.uint64(255)).astype(np.uint8).tobytes())
             n = len(sizes)
             if n:
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * length), pa.array(np.concatenate(values)))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * len(bands[0])), pa.array(np.concatenate(bands)))
                 key = np.array(keys)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(key[:, 0]), pa.array(key[:, 1]), lists],
-                    ["id", "n_shingles", "key1", "key2", "signature"],
+                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(key[:, 0]), pa.array(key[:, 1]), lists, pa.array(values, pa.binary())],
+                    ["id", "n_shingles", "key1", "key2", "bands", "signature"],
                 )
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string")).mapInArrow(
-        sign, "id long, n_shingles long, key1 long, key2 long, signature array<int>"
+        sign, "id long, n_shingles long, key1 long, key2 long, bands array<long>, signature binary"
     )
 
 
-def _plausible(pairs: DataFrame, classes: DataFrame, percent: int, miss: float, length: int) -> DataFrame:
+def _matrix(signatures: pa.Array, length: int) -> np.ndarray:
+    data, at = text_bytes(signatures)
+    return data[at[0] : at[-1]].reshape(-1, length)
+
+
+def _survivors(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray, least: list[int]) -> np.ndarray:
+    """Which pairs of rows ``x[i], y[j]`` stay candidates after all batches of values."""
+    alive, matches = np.arange(len(i)), np.zeros(len(i), int)
+    for k, m in enumerate(least):
+        part = slice(k * BATCH, (k + 1) * BATCH)
+        matches = matches + (x[i[alive], part] == y[j[alive], part]).sum(axis=1)
+        alive, matches = alive[matches >= m], matches[matches >= m]
+    return alive
+
+
+def _plausible(pairs: DataFrame, signs: DataFrame, least: list[int], length: int) -> DataFrame:
     """The pairs ``a, b`` that the signatures leave possible."""
-    least = least_matches(percent, miss, length)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (batch.column(k).flatten().to_numpy().reshape(-1, length) for k in (2, 3))
-            alive, matches = np.arange(len(x)), np.zeros(len(x), int)
-            for i, m in enumerate(least):
-                part = slice(i * BATCH, (i + 1) * BATCH)
-                matches = matches + (x[alive, part] == y[alive, part]).sum(axis=1)
-                alive, matches = alive[matches >= m], matches[matches >= m]
+            each = np.arange(len(batch))
+            alive = _survivors(_matrix(batch.column(2), length), _matrix(batch.column(3), length), each, each, least)
             yield batch.select([0, 1]).take(pa.array(alive))
 
-    one, other = (classes.select(F.col("id").alias(k), F.col("signature").alias(f"s{k}")) for k in "ab")
+    one, other = (signs.select(F.col("id").alias(k), F.col("signature").alias(f"s{k}")) for k in "ab")
     return pairs.join(one, "a").join(other, "b").select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long")
 
 
+def _of_one_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches cut, and joined, so that each part holds all rows of one value of the first column."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        keys = rows.column(0).to_numpy()
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        for a, b in zip(edges, edges[1:], strict=False):
+            yield rows.slice(a, b - a)
+        held = rows.slice(edges[-1])
+    if held is not None:
+        yield held
+
+
+def _across(members: DataFrame, signs: DataFrame, groups: DataFrame, least: list[int], length: int) -> DataFrame:
+    """Possible pairs ``a, b`` of a bucket's members that no link has brought into one group yet."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _of_one_key(batches):
+            ids, groups, band, part = (rows.column(k).to_numpy(zero_copy_only=False) for k in (1, 2, 3, 4))
+            signs = _matrix(rows.column(5), length)
+            i, j = np.nonzero((groups[:, None] != groups) & (ids[:, None] < ids) & ((part[:, None] != part) | (part.min() == part.max())))
+            alive = _survivors(signs, signs, i, j, least)
+            i, j = i[alive], j[alive]
+            # A pair that shares several bands is given by the first of them only.
+            cut = length // BAND_ROWS * BAND_ROWS
+            shared = (signs[i, :cut] == signs[j, :cut]).reshape(len(i), cut // BAND_ROWS, BAND_ROWS).all(axis=2)
+            first = shared.argmax(axis=1) == band[0] if len(i) else np.zeros(0, bool)
+            if first.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[i[first]]), pa.array(ids[j[first]])], ["a", "b"])
+
+    grouped = members.join(groups, "id", "left").select("bucket", "band", "id", F.coalesce("component", "id").alias("component"))
+    open_buckets = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+    open_buckets = open_buckets.filter("low < high").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    dealt = grouped.join(open_buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    key = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("key")
+    rows = dealt.join(signs, "id").select(key, "id", "component", "band", "part", "signature")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
 
@@ -140,7 +197,7 @@ def near_duplicates(
     text_col: str = "text",
     words: int = 5,
     percent: int = 80,
-    miss: float = 1e-6,
+    miss: float = 1e-4,
 ) -> DataFrame:
     """Groups of documents linked by similar texts.
 
@@ -159,49 +216,21 @@ def near_duplicates(
     length = math.ceil(bands * BAND_ROWS / BATCH) * BATCH
     rows = staged(signatures(docs, id_col, text_col, words, length), "near-duplicate-signatures")
     usable = rows.filter(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = staged(usable.groupBy("key1", "key2").agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "near-duplicate-classes")
-    # A repeated id can stand for several texts; it needs one signature for each.
+    classes = staged(usable.groupBy("key1", "key2").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "near-duplicate-classes")
     signs = classes.select("id", "signature")
-
-    def bucket(i: Column) -> Column:
-        return F.xxhash64(i, F.slice("signature", i * BAND_ROWS + 1, BAND_ROWS))
-
-    entries = signs.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), bucket)).alias("bucket"))
+    least = least_matches(percent, miss, length)
+    entries = classes.select("id", F.posexplode(F.slice("bands", 1, bands)).alias("band", "value")).select("id", "band", F.xxhash64("band", "value").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     members = staged(entries.join(shared.select("bucket", "first"), "bucket"), "near-duplicate-buckets")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def links_of(pairs: DataFrame) -> DataFrame:
-        candidates = staged(_plausible(pairs.distinct(), signs, percent, miss, length).distinct(), "near-duplicate-candidates")
-        return staged(_confirmed(candidates, texts, percent, words).distinct(), "near-duplicate-links")
-
-    links = links_of(members.filter("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")))
-    n_classes = classes.count()
-    for i in range(PIVOT_ROUNDS + 1):
-        groups = components(links)
-        grouped = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        parts = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        # Each bucket's largest group needs no comparison with itself.
-        state = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.max("n").alias("most"))
-        state = staged(state.filter("most < size"), "near-duplicate-open")
-        open_pairs = state.agg(F.sum((F.col("size") - F.col("most")) * F.col("size"))).first()[0] or 0
-        if open_pairs == 0:
-            break
-        left = grouped.join(state.select("bucket", "main"), "bucket")
-        everything = open_pairs <= 4 * n_classes or i == PIVOT_ROUNDS
-        if everything:
-            one = left.filter("component != main")
-        else:
-            pivots = left.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", F.lit(i))).alias("id"))
-            one = left.join(pivots, ["bucket", "id"], "left_semi")
-        one = one.select("bucket", F.col("id").alias("a"), F.col("component").alias("ca"))
-        crossed = left.join(one, "bucket").filter("ca != component").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        new = links_of(crossed.distinct())
-        found = new.count()
-        links = links.unionByName(new)
-        if everything:
-            groups = components(links) if found else groups
-            break
+        return staged(_confirmed(staged(pairs.distinct(), "near-duplicate-candidates"), texts, percent, words).distinct(), "near-duplicate-links")
+
+    stars = members.filter("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    links = links_of(_plausible(stars, signs, least, length))
+    groups = components(links)
+    groups = components(links.unionByName(links_of(_across(members, signs, groups, least, length))))
     ends = classes.join(groups, "id", "left").select("key1", "key2", F.coalesce("component", "id").alias("component"))
     return _labelled(rows, ends, id_col)
 
