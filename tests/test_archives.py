@@ -103,3 +103,10 @@ def test_bad_values_named_in_order(spark):
     assert got == {1: (None, None), 2: ("bad_value", "started_at"), 3: ("bad_value", "start_lat"), 4: ("cell_count", None), 5: (None, None)}
     parsed = parse_trip_lines(df.filter(F.col("line_no") == 5)).first()
     assert parsed["ride_id"] == "a,b" and parsed["started_at"] is None
+
+
+def test_month_whose_archive_is_gone_has_no_lines(spark, scratch):
+    archives = spark.createDataFrame([("202401-zone01-tripdata.zip", "202401", golden_zip())], "file_name string, year_month string, content binary")
+    landed = ingest.archive_month_ingest(archives, f"{scratch}/raw", ["202401"])
+    assert landed.count() == 9 and landed.schema["year_month"].dataType.simpleString() == "string"
+    assert ingest.archive_month_ingest(archives.limit(0), f"{scratch}/raw", ["202401"]).count() == 0

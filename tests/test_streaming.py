@@ -92,3 +92,13 @@ def test_watermark_drops_late_rows(spark, scratch):
     out = {(r["window_start"].hour, r["trips"]) for r in spark.read.parquet(f"{root}/hourly").collect()}
     assert (8, 1) in out
     assert (8, 2) not in out
+
+
+def test_ride_dated_ahead_of_its_file_makes_no_other_late(spark, scratch):
+    folder, root = f"{scratch}/in", f"{scratch}/out"
+    _arrive(spark, folder, _rows("202401-tripdata_1.csv", ["ahead"], start="2024-06-29 08:00:00"))
+    for day, name in (("2024-01-05", "202401-tripdata_2.csv"), ("2024-02-05", "202402-tripdata_1.csv"), ("2024-03-05", "202403-tripdata_1.csv")):
+        _arrive(spark, folder, _rows(name, [day], start=f"{day} 08:00:00"))
+        trips.run_watermarked_hourly(spark, folder, root)
+    assert {r.window_start.month for r in spark.read.parquet(f"{root}/hourly").collect()} == {1, 2}
+    assert [r.ride_id for r in spark.read.parquet(f"{root}/ahead").collect()] == ["ahead"]

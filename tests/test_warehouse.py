@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.fixtures import GOLDEN_ROWS, golden_csv
 from velostar.plans import ingest
 from velostar.plans.warehouse import LoadRejected, Warehouse
-from velostar.schemas import STAR_TABLES
+from velostar.schemas import RIDE_LOG_SCHEMA, STAR_TABLES
 from velostar.sources.csv_trips import read_trip_csv
 
 
@@ -83,6 +83,28 @@ def test_three_incremental_runs(spark, scratch):
     assert wh.read("trips_fact").count() == 5
 
 
+def test_restart_under_the_same_id_loses_no_file(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.create()
+    files = ingest.FileLog(spark, f"{scratch}/files")
+    first = spark.createDataFrame([("a", "202401-tripdata_1.csv")], "ride_id string, file_name string")
+    second = spark.createDataFrame([("b", "202401-tripdata_2.csv")], "ride_id string, file_name string")
+    for c in (f for f in RIDE_LOG_SCHEMA if f.name not in ("ride_id", "file_name")):
+        first, second = (d.withColumn(c.name, F.lit(None).cast(c.dataType)) for d in (first, second))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(files, "record", stop)
+        with pytest.raises(InterruptedError):
+            ingest.ingest_new_files(first, wh, files, "run", f"{scratch}/staged")
+    both = first.unionByName(second)
+    assert ingest.ingest_new_files(both, wh, files, "run", f"{scratch}/staged") == 2
+    assert sorted(r.trip_id for r in wh.read("trips_fact").collect()) == ["a", "b"]
+    assert ingest.ingest_new_files(both, wh, files, "run", f"{scratch}/staged") == 0
+
+
 def test_replace_switches_in_one_commit(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     wh.create()

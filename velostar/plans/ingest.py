@@ -17,56 +17,51 @@ from velostar.sources.archives import expand_archives, select_months
 from velostar.sources.csv_trips import parse_trip_lines
 
 
-def land_lines(lines: DataFrame, root: str, by: tuple[str, ...] = ("year_month",)) -> None:
-    """Write CSV data lines to the raw zone, partitioned by month.
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("year_month", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+
+def land_lines(lines: DataFrame, root: str, months: Iterable[str]) -> None:
+    """Write CSV data lines to the raw zone, replacing exactly ``months``.
 
-    Dynamic partition overwrite replaces only the partitions present in
-    ``lines``: landing a month again replaces that month and leaves the
-    others alone.
+    Each month also gets one row without a line, so a month that has no lines
+    any more replaces its earlier landing too; readers leave that row out.
+    Other months stay as they are.
     """
-    spark = lines.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    lines.write.mode("overwrite").partitionBy(*by).parquet(root)
+    marks = lines.sparkSession.createDataFrame([(m, None, None, None, None) for m in months], LANDED_SCHEMA)
+    rows = lines.select(*LANDED_SCHEMA.names).unionByName(marks)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(root)
 
 
 def read_landed(spark: SparkSession, root: str, months: Iterable[str] | None = None) -> DataFrame:
     """Landed lines, optionally of some months only (partition pruning)."""
-    df = spark.read.parquet(root)
-    df = df.select("year_month", "file_name", "member", "line_no", "line")
+    df = spark.read.schema(LANDED_SCHEMA).parquet(root).select(*LANDED_SCHEMA.names).filter(F.col("line").isNotNull())
     if months is not None:
         df = df.filter(F.col("year_month").isin(sorted(set(months))))
     return df
 
 
 def archive_month_ingest(archives: DataFrame, root: str, months: Iterable[str] | None = None) -> DataFrame:
-    """Expand the archives of ``months`` and land their lines below ``root``.
+    """Expand the archives of ``months``, or of all months that have one, and land their lines below ``root``.
 
     Returns the landed lines of those months read back.  A month with no
-    archive lands nothing and returns no rows.
+    archive returns no rows, whatever an earlier run landed for it.
     """
     spark = archives.sparkSession
-    picked = select_months(archives, months)
-    lines = expand_archives(picked)
-    wanted = None if months is None else sorted(set(months))
-    if wanted is None or wanted:
-        land_lines(lines, root)
-    try:
-        return read_landed(spark, root, wanted)
-    except Exception as exc:  # nothing landed yet under root
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], LANDED_SCHEMA)
-        raise
-
-
-LANDED_SCHEMA = T.StructType(
-    [
-        T.StructField("year_month", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
+    if months is None:
+        months = [r[0] for r in archives.select("year_month").dropna().distinct().collect()]
+    wanted = sorted(set(months))
+    if not wanted:
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    land_lines(expand_archives(select_months(archives, wanted)), root, wanted)
+    return read_landed(spark, root, wanted)
 
 
 def trips_from_lines(lines: DataFrame) -> DataFrame:
@@ -135,8 +130,14 @@ def ingest_new_files(raw: DataFrame, warehouse, files: FileLog, run_id: str, sta
     if n_files == 0:
         return 0
     existing = warehouse.read("trips_fact").select("trip_id")
-    staged = stage_rows(new_fact_rows(new_rows, existing), f"{staging}/{run_id}")
-    warehouse.load_or_raise({"trips_fact": staged}, run_id)
+    # A run that stopped after its commit may start again under its id, with
+    # more files by then; what they add needs a load of its own.
+    load_id, n = run_id, 1
+    while warehouse.is_committed(load_id):
+        n += 1
+        load_id = f"{run_id}.{n}"
+    staged = stage_rows(new_fact_rows(new_rows, existing), f"{staging}/{load_id}")
+    warehouse.load_or_raise({"trips_fact": staged}, load_id)
     files.record(new_files, run_id)
     return n_files
 

@@ -150,8 +150,13 @@ class Warehouse:
     def _write(self, table: str, df: DataFrame, load_id: str) -> None:
         cols = [c for c, _ in STAR_TABLES[table]]
         out = df.select(*cols, F.lit(load_id).alias("load_id"))
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        out.write.insertInto(f"{self.db}.{table}", overwrite=True)
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(mode)
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            out.write.insertInto(f"{self.db}.{table}", overwrite=True)
+        finally:
+            self.spark.conf.set(mode, before)
 
     def _commit(self, load_id: str, tables: int, replaces: str | None = None) -> None:
         last = self._log().agg(F.max("seq").alias("m")).first()["m"]

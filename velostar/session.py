@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,15 +23,17 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that stage data, keep logs or cut lineage write below this folder,
     which must be visible to every executor (HDFS, S3, a shared mount).  The
-    setting is read from the running session.  When the session names none,
-    a folder below ``spark.sql.warehouse.dir`` (where Spark keeps managed
-    tables, so shared on a cluster) is used and set as the checkpoint folder.
+    setting is read from the running session.  A cluster session that names
+    none raises an error; a local one uses a folder below
+    ``spark.sql.warehouse.dir``.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
         if root is None:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
             root = f"{warehouse}/_velostar_checkpoints"
         sc.setCheckpointDir(root)

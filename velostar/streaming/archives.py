@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velostar.plans.ingest import LANDED_SCHEMA
 from velostar.sources.archives import expand_archives
 
 ARCHIVE_SCHEMA = T.StructType(
@@ -43,8 +44,7 @@ def land_batch(root: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = expand_archives(batch).withColumn("archive", F.col("file_name"))
-        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        lines.write.mode("overwrite").partitionBy("year_month", "archive").parquet(f"{root}/lines")
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month", "archive").parquet(f"{root}/lines")
 
     return handle
 
@@ -63,4 +63,5 @@ def run_archive_landing(spark: SparkSession, folder: str, root: str, fmt: str =
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """All landed lines: ``year_month, file_name, member, line_no, line``."""
-    return spark.read.parquet(f"{root}/lines").select("year_month", "file_name", "member", "line_no", "line")
+    # With the declared schema, a month stays text; inferred from folder names it would be a number.
+    return spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/lines").select("year_month", "file_name", "member", "line_no", "line")

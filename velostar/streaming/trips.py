@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.operators.cleaning import enrich_trips
@@ -64,8 +64,7 @@ def committed(spark: SparkSession, root: str, output: str) -> DataFrame:
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def _earliest_copies(batch: DataFrame) -> DataFrame:
@@ -210,9 +209,21 @@ def hourly_trips(spark: SparkSession, root: str) -> DataFrame:
     return committed(spark, root, "hourly").groupBy("start_station_id", "window_start").agg(F.sum("trips").alias("trips"))
 
 
-def hourly_trips_with_watermark(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
+def ahead_of_file() -> Column:
+    """Whether a ride is dated after the month that its file covers, as a wrong clock dates it.
+
+    The month opens the file's name; a name without one says nothing.
+    """
+    month = F.try_to_timestamp(F.substring("file_name", 1, 6), F.lit("yyyyMM"))
+    return F.coalesce(F.col("started_at") >= F.add_months(month, 1), F.lit(False))
+
+
+def hourly_trips_with_watermark(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
     """Hourly trips per start station over a raw trip stream, dropping late rows.
 
+    Rides dated ahead of their file's month are left out: one of them would
+    move the watermark months ahead, and all rides before it would be late.
+
     Native stateful streaming: repeated ride ids are dropped within the
     lateness bound, the event time is the ride start, and a window's count is
     emitted once the watermark (latest start seen minus ``lateness``) passes
@@ -220,7 +231,7 @@ def hourly_trips_with_watermark(stream: DataFrame, lateness: str = "2 hours") ->
     query's checkpoint and survives restarts.
     """
     trips = (
-        stream.filter(F.col("ride_id").isNotNull() & F.col("started_at").isNotNull())
+        stream.filter(F.col("ride_id").isNotNull() & F.col("started_at").isNotNull() & ~ahead_of_file())
         .withWatermark("started_at", lateness)
         .dropDuplicatesWithinWatermark(["ride_id"])
         .select(F.coalesce(F.col("start_station_id"), F.lit("Unknown")).alias("start_station_id"), "started_at")
@@ -229,8 +240,21 @@ def hourly_trips_with_watermark(stream: DataFrame, lateness: str = "2 hours") ->
     return counts.select("start_station_id", F.col("window.start").alias("window_start"), "trips")
 
 
-def run_watermarked_hourly(spark: SparkSession, folder: str, root: str, lateness: str = "2 hours") -> None:
-    """Process the files now in ``folder`` into a Parquet sink below ``root``."""
+def run_watermarked_hourly(spark: SparkSession, folder: str, root: str, lateness: str = "7 days") -> None:
+    """Process the files now in ``folder`` into a Parquet sink below ``root``.
+
+    ``hourly`` holds the counts, ``ahead`` the rides dated ahead of their file.
+    """
+    aside = (
+        trip_file_stream(spark, folder)
+        .filter(ahead_of_file())
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{root}/_checkpoint_ahead")
+        .option("path", f"{root}/ahead")
+        .trigger(availableNow=True)
+        .start()
+    )
+    aside.awaitTermination()
     q = (
         hourly_trips_with_watermark(trip_file_stream(spark, folder), lateness)
         .writeStream.format("parquet")
