@@ -87,7 +87,7 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1).filter(F.col("rank") < size)
     top = ranked.select("lang", "gram", "rank").toPandas()
     table = top.pivot(index="gram", columns="lang", values="rank").fillna(size).sort_index()
-    return Profiles(list(table.columns), table.index.to_numpy(np.int64), table.to_numpy(np.int64).reshape(len(table), -1))
+    return Profiles(list(table.columns), table.index.to_numpy(np.int64), table.to_numpy(np.int64).reshape(len(table), len(table.columns)))
 
 
 def identify(docs: DataFrame, profiles: Profiles, text: Column, size: int = 400) -> DataFrame:

@@ -96,7 +96,7 @@ def without_repeated_spans(
 
     Every run of consecutive sentences, of at least ``sentences`` sentences
     and ``words`` words, is compared with all others by a hash of its words;
-    case, punctuation and white space don't count.  Returns for each row
+    white space doesn't count.  Returns for each row
     ``id_col, text_col, n_removed, removed``: the remaining text, how many
     bytes went, and their ranges in the UTF-8 text.  A sentence's closing
     marks go with it.
