@@ -7,6 +7,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from tests.fixtures import golden_zip
+from velostar import jobs
 from velostar.operators.quality import line_violations
 from velostar.plans import ingest
 from velostar.sources.archives import expand_archives, select_months
@@ -105,6 +106,31 @@ def test_bad_values_named_in_order(spark):
     assert parsed["ride_id"] == "a,b" and parsed["started_at"] is None
 
 
+def test_number_letters_are_no_numbers_and_long_fractions_are_times(spark):
+    line = "a,classic_bike,2024-01-05 08:00:00.1234567,2024-01-05 08:10:00.5,A,1.10,B,2.10,40.7d,1f,4e1,-73.8,member"
+    df = spark.createDataFrame([(1, line)], "line_no int, line string")
+    assert line_violations(df).first()["column_name"] == "start_lat"
+    row = parse_trip_lines(df).first()
+    assert (row["start_lat"], row["start_lng"], row["end_lat"], row["end_lng"]) == (None, None, 40.0, -73.8)
+    assert (row["started_at"].microsecond, row["ended_at"].microsecond) == (123456, 500000)
+
+
+def test_each_line_is_split_once(spark):
+    df = spark.createDataFrame([(1, "a")], "line_no int, line string")
+    plan = line_violations(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1
+
+
+def test_lines_are_written_by_outcome(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    broken = jobs.csv_line_validation(spark, tables)
+    folder = broken.inputFiles()[0].split("/outcome=")[0]
+    written = spark.read.parquet(folder)
+    assert broken.count() == written.filter("reason is not null").count() > 0
+    assert written.groupBy("outcome").agg(F.count_if(F.col("reason").isNull()).alias("n")).filter("outcome = 'quarantine'").first()["n"] == 0
+    assert written.count() == expand_archives(read_table(spark, tables, "trip_archives")).count()
+
+
 def test_month_whose_archive_is_gone_has_no_lines(spark, scratch):
     archives = spark.createDataFrame([("202401-zone01-tripdata.zip", "202401", golden_zip())], "file_name string, year_month string, content binary")
     landed = ingest.archive_month_ingest(archives, f"{scratch}/raw", ["202401"])

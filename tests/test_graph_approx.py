@@ -110,14 +110,14 @@ def test_heavy_hitters_bounds(spark):
     fact = _fact(spark)
     n = fact.count()
     exact = {r[0]: r[1] for r in fact.groupBy("start_station_id").count().collect()}
-    got = {r[0]: r[1] for r in approx.heavy_hitters(fact, "start_station_id", k=200).collect()}
+    got = {r[0]: r[1] for r in approx.heavy_hitters(fact, "start_station_id").collect()}
     for s, c in exact.items():
         if c >= 0.01 * n:
             assert s in got
-        if c < 0.009 * n and 1 / 201 <= 0.001:
+        if c < 0.009 * n:
             assert s not in got
     for s, est in got.items():
-        assert exact[s] - n / 201 <= est <= exact[s]
+        assert abs(est - exact[s]) <= 0.001 * n
 
 
 def test_quantiles_rank_error(spark):

@@ -16,6 +16,14 @@ def test_answer_table(spark):
         (200, "oops", (False, 0.0, 0.0, "Unknown")),
         (200, '{"main":{}}', (False, 0.0, 0.0, "Unknown")),
         (200, None, (False, 0.0, 0.0, "Unknown")),
+        (200, "", (False, 0.0, 0.0, "Unknown")),
+        (200, "{'main':{'temp':280.15}}", (False, 0.0, 0.0, "Unknown")),
+        (200, '{"main":{"temp":280.15}} and more', (False, 0.0, 0.0, "Unknown")),
+        (200, '{"main":{"temp":280.15}}}', (False, 0.0, 0.0, "Unknown")),
+        (200, '{"main":{"temp":"NaN"}}', (False, 0.0, 0.0, "Unknown")),
+        (200, '{"main":{"temp":NaN}}', (False, 0.0, 0.0, "Unknown")),
+        (200, '[{"main":{"temp":280.15}}]', (False, 0.0, 0.0, "Unknown")),
+        (200, '{"main":{"temp":273.15},"rain":"much","weather":[{"main":"Rain"}]}', (True, 0.0, 0.0, "Rain")),
         (500, '{"main":{"temp":280.15}}', (False, 0.0, 0.0, "Unknown")),
         (0, None, (False, 0.0, 0.0, "Unknown")),
     ]
@@ -43,6 +51,17 @@ def test_failing_provider_takes_fallback(spark):
     assert (parsed["status"], parsed["temperature_c"], parsed["precipitation_mm"], parsed["weather_condition"]) == (0, 0.0, 0.0, "Unknown")
 
 
+def test_one_failing_key_leaves_the_others_intact(spark):
+    def picky(lat, lng, dt):
+        if (dt == 1_700_000_007).any():
+            raise RuntimeError("no answer for this key (made up for the test)")
+        return weather.offline_provider(lat, lng, dt)
+
+    keys = spark.range(1_700_000_001, 1_700_000_010, 1, 1).selectExpr("40.7D AS latitude", "-73.9D AS longitude", "id AS dt")
+    got = {r["dt"]: r["status"] for r in weather.call_provider(keys, picky).collect()}
+    assert got == {dt: 0 if dt == 1_700_000_007 else 200 for dt in range(1_700_000_001, 1_700_000_010)}
+
+
 def test_latest_answer_wins(spark):
     rows = [
         (1, 40.7, -73.9, 100, 200, '{"main":{"temp":273.15},"weather":[{"main":"A"}]}', "2024-01-01 00:00:00"),

@@ -22,9 +22,14 @@ def parse_weather(status: Column, body: Column) -> Column:
     ``main`` of the first ``weather`` entry (NULL when there is none).  Any
     other answer yields ``(false, 0.0, 0.0, 'Unknown')``.
     """
-    j = F.from_json(body, WEATHER_BODY_SCHEMA)
+    # The parser stops at the end of the first value.  Inside a larger object,
+    # text after the answer breaks the JSON, and ``whole`` is missing.
+    wrapped = F.concat(F.lit('{"answer":'), body, F.lit(',"whole":true}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, f"answer struct<{WEATHER_BODY_SCHEMA}>, whole boolean", strict)
+    j = parsed["answer"]
     temp = j["main"]["temp"]
-    ok = F.coalesce((status == 200) & temp.isNotNull(), F.lit(False))
+    ok = F.coalesce((status == 200) & parsed["whole"] & (F.abs(temp) < float("inf")), F.lit(False))
     first = F.get(j["weather"], 0)
     return F.struct(
         ok.alias("ok"),

@@ -3,9 +3,8 @@
 * Distinct stations per day use HyperLogLog++ (``approx_count_distinct``).
 * Duration percentiles use Spark's Greenwald-Khanna summaries
   (``percentile_approx``), mergeable across tasks.
-* Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
-  ``k`` counters, summaries are merged pairwise by key in a grouped
-  aggregate, and every estimate is within ``N / (k + 1)`` below the truth.
+* Heavy hitters use Spark's mergeable sketch of frequent items
+  (``approx_top_k``).
 * The stratified sample keeps a row when a seeded hash of its key falls
   under its stratum's fraction, so it is repeatable whatever the
   partitioning.
@@ -13,14 +12,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from velostar.session import shared_root
 
 
 def active_stations_per_day(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -55,63 +51,20 @@ def duration_quantiles(fact: DataFrame, qs: list[float] = DURATION_QUANTILES, ac
     )
 
 
-# Sentinel keys of a summary: a NULL value, and the row carrying the task's row count.
-_NULL = "\u0000null"
-_TOTAL = "\u0000total"
-
-SUMMARY_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("count", T.LongType()), T.StructField("n", T.LongType())])
-
-
-def _misra_gries(k: int, column: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for b in batches:
-            vc = b[column].fillna(_NULL).value_counts()
-            total += int(vc.sum())
-            for key, c in vc.items():
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > k:
-                counts = _prune(counts, k)
-        counts = _prune(counts, k)
-        keys = [None if key == _NULL else key for key in counts]
-        out = pd.DataFrame({"key": keys, "count": list(counts.values()), "n": 0})
-        yield pd.concat([out, pd.DataFrame({"key": [_TOTAL], "count": [0], "n": [total]})], ignore_index=True)
-
-    return summarize
-
-
-def _prune(counts: dict, k: int) -> dict:
-    # Misra-Gries reduction: subtract the (k+1)-th largest count from all
-    # counters and keep the positive ones (at most k remain).
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2_000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Values of ``column`` holding at least ``share`` of all rows, with estimates.
 
-    One pass over the data: every task summarises its rows into at most
-    ``k`` Misra-Gries counters plus its row count.  Summing the summaries
-    per value gives estimates that are never above the true count and at
-    most ``N / (k + 1)`` below it (each task's error is bounded by its own
-    rows over ``k + 1``).  Values are reported when the estimate reaches
-    ``(share − 1/(k+1))·N``, so every value at ``share`` or more is kept and
-    none under ``share − 1/(k+1)`` is.  The merged summaries stay
-    distributed; only the values over the threshold come out.
+    One pass over the data: every task keeps a sketch of at most ``tracked``
+    frequent values, and the merged sketch gives the most frequent ones.
+    Estimates are never below the true count and exceed it by at most
+    ``4 / tracked`` of all rows, so every value at ``share`` or more is
+    there.
     """
-    local = df.select(column).mapInPandas(_misra_gries(k, column), SUMMARY_SCHEMA)
-    # The merged summary (at most k counters per task) feeds two branches,
-    # so it is checkpointed rather than recomputed from the input.
-    shared_root(df.sparkSession)
-    merged = local.groupBy("key").agg(F.sum("count").alias("c"), F.sum("n").alias("n")).checkpoint()
-    total = merged.filter(F.col("key") == _TOTAL).select(F.lit(1).alias("_g"), F.col("n").alias("total_rows"))
-    values = merged.filter((F.col("key") != _TOTAL) | F.col("key").isNull()).withColumn("_g", F.lit(1))
-    bound = F.lit(share - 1.0 / (k + 1))
-    hits = values.join(F.broadcast(total), "_g").filter(F.col("c") >= F.col("total_rows") * bound)
-    return hits.select(F.col("key").alias(column), F.col("c").cast("long").alias("estimated_trips"))
+    # No more than 1 / share values can reach it; estimates can add a few.
+    top = F.call_function("approx_top_k", F.col(column), F.lit(math.ceil(2 / share)), F.lit(tracked))
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.explode("top").alias("hit"))
+    hits = found.filter(F.col("hit.count") >= F.col("n") * share)
+    return hits.select(F.col("hit.item").alias(column), F.col("hit.count").cast("long").alias("estimated_trips"))
 
 
 def stratified_sample(df: DataFrame, stratum: str, fractions: Mapping[str, float], key: str, seed: int) -> DataFrame:

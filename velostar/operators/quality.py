@@ -162,12 +162,14 @@ def station_conflict_report(raw: DataFrame) -> DataFrame:
 def duplicate_ride_report(raw: DataFrame) -> DataFrame:
     """Ride ids with several raw rows: copies, versions, files, conflict flag.
 
-    Raw rows are first reduced to distinct (ride, file, version) with counts,
-    so the distinct counts per ride work on a few rows per ride.
+    Rides are counted by id first, so only rows of repeated ids are compared.
+    They are reduced to distinct (ride, file, version) with counts, so the
+    distinct counts per ride work on a few rows per ride.
     """
     version = F.struct(*[F.col(c) for c in TRIP_COLUMNS if c != "ride_id"])
     r = raw.filter(F.col("ride_id").isNotNull())
-    per = r.groupBy("ride_id", "file_name", version.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = r.groupBy("ride_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    per = r.join(repeated, "ride_id", "left_semi").groupBy("ride_id", "file_name", version.alias("v")).agg(F.count(F.lit(1)).alias("n"))
     out = per.groupBy("ride_id").agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.count_distinct("v").alias("n_versions"),
@@ -410,13 +412,15 @@ def line_violations(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     from velostar.sources.csv_trips import cell_count, split_cells, typed_cell
 
-    cells = split_cells(F.col(line_col))
+    # Steps of their own, so that each line is split and each cell converted once.
+    parsed = lines.select("*", split_cells(F.col(line_col)).alias("_cells"), cell_count(F.col(line_col)).alias("_n"))
+    cells = F.col("_cells")
     first_bad = F.lit(None).cast("string")
     for c in reversed(_TYPED_COLUMNS):
         cell = cells[c]
         broken = cell.isNotNull() & (cell != "") & typed_cell(cell, c).isNull()
         first_bad = F.when(broken, F.lit(c)).otherwise(first_bad)
-    n = cell_count(F.col(line_col))
-    reason = F.when(n != len(TRIP_COLUMNS), F.lit("cell_count")).when(first_bad.isNotNull(), F.lit("bad_value"))
-    column = F.when(n != len(TRIP_COLUMNS), F.lit(None).cast("string")).otherwise(first_bad)
-    return lines.withColumns({"reason": reason, "column_name": column})
+    miscounted = F.col("_n") != len(TRIP_COLUMNS)
+    checked = parsed.select(*lines.columns, miscounted.alias("_miscounted"), F.when(~miscounted, first_bad).alias("column_name"))
+    reason = F.when(F.col("_miscounted"), F.lit("cell_count")).when(F.col("column_name").isNotNull(), F.lit("bad_value"))
+    return checked.select(*lines.columns, reason.alias("reason"), "column_name")

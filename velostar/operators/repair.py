@@ -15,13 +15,12 @@ def merge_fact(target: DataFrame, source: DataFrame, key: str = "trip_id") -> Da
 
     Every key of the source keeps exactly its source row; other keys keep
     their target rows with exact repeats collapsed.  Applying the merge again
-    with the same source gives the same rows.  Both inputs are read once:
-    their rows are tagged, exact repeats collapse in a two-phase distinct,
-    and a window over each key keeps the source side where it exists.
+    with the same source gives the same rows.  Both inputs are read once.
+    Repeats collapse on the target's side alone, since the source has one row
+    per key, and a window over each key keeps the source side where it exists.
     """
     cols = target.columns
-    tagged = target.select(*cols, F.lit(0).alias("_src")).unionByName(source.select(*cols, F.lit(1).alias("_src")))
-    rows = tagged.distinct()
+    rows = target.select(*cols).distinct().withColumn("_src", F.lit(0)).unionByName(source.select(*cols, F.lit(1).alias("_src")))
     has_source = F.max("_src").over(Window.partitionBy(key))
     return rows.withColumn("_any", has_source).filter(F.col("_src") == F.col("_any")).select(*cols)
 

@@ -125,15 +125,28 @@ ANSWER_SCHEMA = T.StructType(
 )
 
 
+# Calls for a single key before its answer is stored as failed.
+ATTEMPTS = 3
+
+
+def _ask(provider: Provider, keys: pd.DataFrame, attempts: int = ATTEMPTS) -> tuple[pd.Series, pd.Series]:
+    """Answers for all keys; a failing call is halved until only the failing keys are left."""
+    try:
+        return provider(keys["latitude"], keys["longitude"], keys["dt"])
+    except Exception:
+        if len(keys) > 1:
+            half = len(keys) // 2
+            parts = [_ask(provider, keys.iloc[:half]), _ask(provider, keys.iloc[half:])]
+            return pd.concat([p[0] for p in parts]), pd.concat([p[1] for p in parts])
+        if attempts > 1:
+            return _ask(provider, keys, attempts - 1)
+        return pd.Series(0, index=keys.index, dtype="int32"), pd.Series([None], index=keys.index, dtype=object)
+
+
 def _caller(provider: Provider) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            try:
-                status, body = provider(b["latitude"], b["longitude"], b["dt"])
-            except Exception:
-                # A provider that fails takes the failed-answer path.
-                status = pd.Series(0, index=b.index, dtype="int32")
-                body = pd.Series([None] * len(b), index=b.index, dtype=object)
+            status, body = _ask(provider, b)
             yield pd.DataFrame(
                 {
                     "latitude": b["latitude"],
@@ -164,6 +177,8 @@ def lookup_keys(clean: DataFrame, limit: int | None = None) -> DataFrame:
 def call_provider(keys: DataFrame, provider: Provider = offline_provider, partitions: int | None = None) -> DataFrame:
     """Raw ``(latitude, longitude, dt, status, body)`` answers, one call per key row.
 
+    A key whose calls keep failing gets status 0 and no body; the other keys
+    of its batch keep their answers.
     ``keys`` must already be distinct.  ``partitions`` bounds how many calls
     run at once across the cluster; by default the keys keep the
     partitioning of the distinct that produced them.
@@ -186,7 +201,8 @@ _PARSE_SQL_BODY = """
   CASE WHEN ok THEN c ELSE 'Unknown' END AS weather_condition
 """
 
-_PARSED_CTE = """
+# Reference SQL (DuckDB) of the answers with ``ok``, temperature ``t`` in kelvin, rain ``r`` and condition ``c``.
+PARSED_ANSWERS_SQL = """
   SELECT *, coalesce(status = 200 AND t IS NOT NULL, false) AS ok FROM (
     SELECT *,
       CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.main.temp') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
@@ -202,7 +218,7 @@ _PARSED_CTE = """
 # Reference SQL (DuckDB) of the parsed weather answers.
 WEATHER_RESPONSE_PARSE_SQL = f"""
 SELECT lookup_id, latitude, longitude, dt, ok, {_PARSE_SQL_BODY}
-FROM ({_PARSED_CTE}) p
+FROM ({PARSED_ANSWERS_SQL}) p
 """
 
 # Reference SQL (DuckDB) of the recorded answers reduced to one per key.

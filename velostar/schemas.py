@@ -59,7 +59,7 @@ SURVIVOR_ORDER = [
 ]
 
 # Weather provider answer fields that the jobs read.
-WEATHER_BODY_SCHEMA = "main struct<temp: double>, rain struct<`1h`: double>, weather array<struct<main: string>>"
+WEATHER_BODY_SCHEMA = "main: struct<temp: double>, rain: struct<`1h`: double>, weather: array<struct<main: string>>"
 
 WEATHER_RESPONSE_SCHEMA = T.StructType(
     [

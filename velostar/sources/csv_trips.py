@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from velostar.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
 # Time text in trip files: seconds, then an optional fraction.
-TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"
 # CSV dialect of the trip files: comma separated, double quotes, quotes
 # escaped by doubling.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -28,11 +28,8 @@ def read_trip_csv(spark: SparkSession, path: str, strict_header: bool = False) -
     means no inference pass.  Cells bind by position; with
     ``strict_header`` a file whose header names other columns is an error.
     """
-    return (
-        spark.read.schema(TRIP_SCHEMA)
-        .options(header=True, timestampFormat=TIME_PATTERN, enforceSchema=not strict_header, **CSV_OPTIONS)
-        .csv(path)
-    )
+    cells = spark.read.schema(_STRING_CELLS).options(header=True, enforceSchema=not strict_header, **CSV_OPTIONS).csv(path)
+    return cells.select(*[typed_cell(F.col(c), c).alias(c) for c in TRIP_COLUMNS])
 
 
 def split_cells(line: Column) -> Column:
@@ -55,7 +52,8 @@ def typed_cell(cell: Column, column: str) -> Column:
     if kind == "timestamp":
         return F.try_to_timestamp(cell, F.lit(TIME_PATTERN))
     if kind == "double":
-        return cell.try_cast("double")
+        # The cast also takes the type letters of literals, as in 40.7d.
+        return F.when(~cell.rlike(r"[0-9.][dDfF]\s*$"), cell.try_cast("double"))
     return cell
 
 
