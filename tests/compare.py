@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["ride_log", "weather_responses", "loaded_trips", "loaded_stations", "trip_archives"]
+TABLES = ["ride_log", "weather_responses", "loaded_trips", "loaded_stations", "trip_archives", "tracked_rides", "city_weather"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same
 from velostar import jobs
-from velostar.operators import analytics, cleaning, dedup, joins, quality, repair, star, weather
+from velostar.operators import analytics, bike_histories, cleaning, dedup, joins, quality, repair, star, weather, weather_effect
 from velostar.plans import ingest, star_transform, warehouse
 
 CASES = {
@@ -51,6 +51,10 @@ CASES = {
     "bulk_append_load": repair.BULK_APPEND_LOAD_SQL,
     "incremental_trip_ingest": ingest.INCREMENTAL_TRIP_INGEST_SQL,
     "warehouse_star_load": warehouse.WAREHOUSE_STAR_LOAD_SQL,
+    "station_dwell_times": bike_histories.STATION_DWELL_TIMES_SQL,
+    "bike_relocation_log": bike_histories.BIKE_RELOCATION_LOG_SQL,
+    "rider_retention_cohorts": bike_histories.RIDER_RETENTION_COHORTS_SQL,
+    "weather_sensitivity": weather_effect.WEATHER_SENSITIVITY_SQL,
 }
 
 

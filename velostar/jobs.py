@@ -2,7 +2,8 @@
 
 Each function takes ``(spark, tables_dir)``: the session and the folder that
 holds the Parquet tables (``ride_log``, ``weather_responses``,
-``trip_archives``, ``loaded_trips``, ``loaded_stations``).  It returns the
+``trip_archives``, ``loaded_trips``, ``loaded_stations``, ``tracked_rides``,
+``city_weather``).  It returns the
 job's result as a lazy DataFrame; jobs that write datasets or tables do so
 below the cluster's shared folder (``spark.checkpoint.dir``) and return what
 they read back.  Run one from the command line with
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.operators import analytics, approx, graph, joins, models, quality, repair, star, weather
+from velostar.operators import analytics, approx, bike_histories, graph, joins, models, quality, repair, star, weather, weather_effect
 from velostar.operators.cleaning import clean_trips as _clean
 from velostar.operators.dedup import dedup_rides
 from velostar.plans import ingest as ingest_plan
@@ -30,6 +31,11 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ride_log")
 
 
+def _tracked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_table(spark, tables_dir, "tracked_rides")
+
+
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(_raw(spark, tables_dir))
 
@@ -385,10 +391,11 @@ def csv_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived lines that break the trip schema; valid lines are passed on."""
     root = run_folder(spark, "line_validation")
     checked = quality.line_violations(expand_archives(_archives(spark, tables_dir)))
-    staged = ingest_plan.stage_rows(checked, f"{root}/checked")
-    staged.filter(F.col("reason").isNotNull()).write.parquet(f"{root}/quarantine")
-    staged.filter(F.col("reason").isNull()).drop("reason", "column_name").write.parquet(f"{root}/valid")
-    return spark.read.parquet(f"{root}/quarantine").select("file_name", "member", "line_no", "reason", "column_name", "line")
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    sorted_out = checked.withColumn("outcome", outcome)
+    sorted_out.write.partitionBy("outcome").parquet(f"{root}/lines")
+    written = spark.read.schema(sorted_out.schema).parquet(f"{root}/lines")
+    return written.filter("outcome = 'quarantine'").select("file_name", "member", "line_no", "reason", "column_name", "line")
 
 
 def monthly_refresh(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
@@ -403,6 +410,29 @@ def monthly_refresh(spark: SparkSession, tables_dir: str, month: str | None = No
     return ingest_plan.monthly_refresh(archives, _responses(spark, tables_dir), _seeded_warehouse(spark, tables_dir, root), root, month)
 
 
+# -- bikes, riders and the weather ----------------------------------------
+
+
+def station_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long bikes stand at each station, by hour of arrival."""
+    return bike_histories.station_dwell_times(_tracked(spark, tables_dir))
+
+
+def bike_relocation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where bikes were moved between two rides."""
+    return bike_histories.bike_relocation_log(_tracked(spark, tables_dir))
+
+
+def rider_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many riders of each first month still ride in later months."""
+    return bike_histories.rider_retention_cohorts(_tracked(spark, tables_dir))
+
+
+def weather_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much rain changes each station's departures."""
+    return weather_effect.weather_sensitivity(_fact(spark, tables_dir), read_table(spark, tables_dir, "city_weather"))
+
+
 # -- networks and models -------------------------------------------------
 
 
