@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.test_graph_approx import _pagerank_numpy
 from velostar import jobs
+from velostar.operators.models import station_demand_forecast
 from velostar.operators.dedup import dedup_rides
 from velostar.operators.models import DEFAULT_CUTOFF, _cut, duration_training_set
 
@@ -136,3 +137,13 @@ def test_demand_forecast_shape(spark, sf):
     assert fc.filter(F.col("forecast_departures") < 0).count() == 0
     last = fact.agg(F.max(F.date_trunc("hour", "start_time_id"))).first()[0]
     assert fc.agg(F.min("hour")).first()[0] > last
+
+
+def test_idle_stations_and_failed_answers_in_the_forecast(spark):
+    # Trips made up for the test: A rides every day, B only in the first week.
+    fact = spark.range(60 * 24).selectExpr("'A' AS start_station_id", "timestamp_seconds(1704067200 + id * 3600) AS start_time_id")
+    fact = fact.unionByName(fact.filter("start_time_id < '2024-01-08'").withColumn("start_station_id", F.lit("B")))
+    weather = fact.filter("start_station_id = 'A'").select(F.col("start_time_id").alias("time_id"), F.lit("Unknown").alias("weather_condition"))
+    got = station_demand_forecast(fact, weather)
+    sums = {r[0]: r[1] for r in got.groupBy("station_id").agg(F.sum("forecast_departures")).collect()}
+    assert sums["B"] == 0 and 22 < sums["A"] < 27

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velostar.functions.weather import FALLBACK_CONDITION
 from velostar.functions.time import duration_seconds, iso_day_of_week
 from velostar.functions.geo import haversine_km
 from velostar.functions.trips import fill_coordinate
@@ -151,9 +152,10 @@ def station_demand_forecast(fact: DataFrame, weather: DataFrame | None = None, h
     A seasonal profile: for each station, ISO weekday and hour of day, the
     mean departures per such hour over the weeks of history (hours without
     trips count as zero), scaled by the station's recent level (last four
-    weeks against its whole history).  When recorded weather is given, each
-    condition's effect on citywide departures per hour scales the forecast
-    by the condition of the latest recorded hour.  Returns
+    weeks against its whole history), which is 0 for a station without recent
+    trips.  When recorded weather is given, the condition of the latest
+    recorded hour scales the forecast by its effect on citywide departures,
+    compared with other hours at the same time of day.  Returns
     ``station_id, hour, forecast_departures``.
     """
     # Hourly departures feed the span, the profile and the trend.
@@ -170,9 +172,9 @@ def station_demand_forecast(fact: DataFrame, weather: DataFrame | None = None, h
         "start_station_id", iso_day_of_week(F.col("hour")).alias("dow"), F.hour("hour").alias("hod")
     ).agg((F.sum("departures") / F.lit(weeks)).alias("mean_dep"))
     level = dep.groupBy("start_station_id").agg(
-        (F.sum(F.when(F.col("hour") > F.lit(recent_from), F.col("departures"))) / F.lit(recent_weeks)).alias("recent"),
+        (F.sum(F.when(F.col("hour") > F.lit(recent_from), F.col("departures")).otherwise(0)) / F.lit(recent_weeks)).alias("recent"),
         (F.sum("departures") / F.lit(weeks)).alias("overall"),
-    ).select("start_station_id", F.coalesce(F.col("recent") / F.col("overall"), F.lit(1.0)).alias("trend"))
+    ).select("start_station_id", (F.col("recent") / F.col("overall")).alias("trend"))
     factor = 1.0
     if weather is not None:
         factor = _weather_factor(fact, weather)
@@ -193,17 +195,21 @@ def station_demand_forecast(fact: DataFrame, weather: DataFrame | None = None, h
     )
 
 
+# Hours without any effect that are added to those of a condition, so that a few hours can't sway the forecast.
+_NEUTRAL_HOURS = 24
+
+
 def _weather_factor(fact: DataFrame, weather: DataFrame) -> float:
     # Citywide departures per hour under the latest recorded condition,
-    # relative to all hours with a recorded condition.
-    w = weather.select(F.date_trunc("hour", "time_id").alias("hour"), "weather_condition").filter(F.col("weather_condition").isNotNull())
-    per_hour = w.groupBy("hour").agg(F.max("weather_condition").alias("cond"))
+    # relative to the mean of recorded hours at the same time of day.
+    # Failed answers say nothing about the weather.
+    w = weather.select(F.date_trunc("hour", "time_id").alias("hour"), "weather_condition").filter(F.col("weather_condition") != FALLBACK_CONDITION)
+    per_hour = w.groupBy("hour").agg(F.mode("weather_condition", True).alias("cond"))
     dep = fact.filter(F.col("start_time_id").isNotNull()).groupBy(F.date_trunc("hour", "start_time_id").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    j = per_hour.join(dep, "hour")
-    latest = j.orderBy(F.desc("hour")).select("cond").first()
+    like = Window.partitionBy(F.hour("hour"))
+    rated = per_hour.join(dep, "hour").select("hour", "cond", (F.col("n") / F.avg("n").over(like)).alias("change"))
+    per_condition = rated.groupBy("cond").agg(F.max("hour").alias("last"), F.sum("change").alias("sum"), F.count(F.lit(1)).alias("n"))
+    latest = per_condition.orderBy(F.desc("last")).first()
     if latest is None:
         return 1.0
-    stats = j.agg(F.avg("n").alias("all"), F.avg(F.when(F.col("cond") == latest["cond"], F.col("n"))).alias("this")).first()
-    if not stats["all"] or not stats["this"]:
-        return 1.0
-    return float(stats["this"]) / float(stats["all"])
+    return (latest["sum"] + _NEUTRAL_HOURS) / (latest["n"] + _NEUTRAL_HOURS)
