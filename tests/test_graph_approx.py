@@ -151,3 +151,17 @@ def test_sample_repeatable_across_partitioning(spark):
         got = approx.stratified_sample(fact, "user_type", fr, "trip_id", 42).filter(F.col("user_type") == t).count()
         sd = (counts[t] * f * (1 - f)) ** 0.5
         assert abs(got - counts[t] * f) <= 4 * sd
+
+
+def test_zones_follow_trips(spark):
+    places = {"west": -5.0, "west 2": -5.1, "middle": 0.0, "east": 5.0, "east 2": 5.1}
+    clean = spark.createDataFrame([(s, 40.7, -74 + x / 100) for s, x in places.items()], "start_station_id string, start_lat double, start_lng double")
+
+    def zones(goal):
+        trips = [("west", "west 2")] * 50 + [("east", "east 2")] * 50 + [("middle", goal)] * 5
+        fact = spark.createDataFrame(trips, "start_station_id string, end_station_id string")
+        return {r.station_id: r.zone for r in graph.zone_clusters(clean, fact, k=2).collect()}
+
+    for goal, other in (("east", "west"), ("west", "east")):
+        found = zones(goal)
+        assert found["middle"] == found[goal] != found[other]

@@ -1,4 +1,4 @@
-"""Command line: ``python -m velostar <job> <tables_dir> [--show N] [--out PATH]``."""
+"""Command line: ``python -m velostar <job> <tables_dir> [--month yyyyMM] [--show N] [--out PATH]``."""
 
 from __future__ import annotations
 
@@ -23,6 +23,7 @@ def main() -> None:
     p = argparse.ArgumentParser(prog="velostar", description="Run a named trip job over a folder of tables.")
     p.add_argument("job", nargs="?", choices=sorted(available))
     p.add_argument("tables_dir", nargs="?")
+    p.add_argument("--month", help="month to process, yyyyMM, for jobs that take one")
     p.add_argument("--show", type=int, default=20, help="rows to print")
     p.add_argument("--out", help="write the result as Parquet here instead of printing")
     p.add_argument("--checkpoint-dir", help="shared folder for staging, logs and checkpoints")
@@ -33,10 +34,12 @@ def main() -> None:
             doc = (available[name].__doc__ or "").strip().splitlines()
             print(f"{name:34s} {doc[0] if doc else ''}")
         return
+    if a.month and "month" not in inspect.signature(available[a.job]).parameters:
+        p.error(f"{a.job} takes no month")
     spark = SparkSession.builder.appName(f"velostar-{a.job}").getOrCreate()
     if a.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(a.checkpoint_dir)
-    df = available[a.job](spark, a.tables_dir)
+    df = available[a.job](spark, a.tables_dir, **({"month": a.month} if a.month else {}))
     if a.out:
         df.write.mode("overwrite").parquet(a.out)
     else:

@@ -447,7 +447,7 @@ def station_connected_components(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def station_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Geographic zones of stations and how self-contained their trips are.
+    """Zones of stations by position and by where their trips lead, and how self-contained they are.
 
     The cleaned trips feed two branches, so they are checkpointed once
     rather than deduplicated twice.

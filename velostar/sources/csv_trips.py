@@ -28,8 +28,13 @@ def read_trip_csv(spark: SparkSession, path: str, strict_header: bool = False) -
     means no inference pass.  Cells bind by position; with
     ``strict_header`` a file whose header names other columns is an error.
     """
+    return read_trip_log(spark, path, strict_header).drop("file_name")
+
+
+def read_trip_log(spark: SparkSession, path: str, strict_header: bool = False) -> DataFrame:
+    """The trips of ``read_trip_csv`` with the name of their file in ``file_name``."""
     cells = spark.read.schema(_STRING_CELLS).options(header=True, enforceSchema=not strict_header, **CSV_OPTIONS).csv(path)
-    return cells.select(*[typed_cell(F.col(c), c).alias(c) for c in TRIP_COLUMNS])
+    return cells.select(*[typed_cell(F.col(c), c).alias(c) for c in TRIP_COLUMNS], F.col("_metadata.file_name").alias("file_name"))
 
 
 def split_cells(line: Column) -> Column:

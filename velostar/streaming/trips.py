@@ -7,7 +7,9 @@ micro-batch is handled by ``foreachBatch``:
 1. if the batch id is already in the batch log, the batch was fully handled
    before a stop and is skipped;
 2. the batch is deduplicated (earliest file first, then the survivor order)
-   and anti-joined against the trip ids committed by earlier batches;
+   and its ids are looked up among those committed by earlier batches: the
+   batch's ids go to the tasks that read the history's id column, so the
+   history itself is never shuffled;
 3. each output is written to its ``batch_id`` partition, replacing whatever
    a failed attempt of the same batch left;
 4. the batch id is appended to the batch log, which makes its partitions
@@ -22,12 +24,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.operators.cleaning import enrich_trips
 from velostar.operators.dedup import first_by_order
-from velostar.operators.joins import left_join_nonnull
+from velostar.operators.joins import broadcast_if_small, left_join_nonnull
 from velostar.operators.star import fact_columns
 from velostar.operators.weather import PARSED_COLUMNS, latest_answers
 from velostar.schemas import FACT_COLUMNS, RIDE_LOG_SCHEMA, SURVIVOR_ORDER, TRIP_COLUMNS
@@ -44,13 +47,16 @@ class BatchLog:
         self.spark = spark
         self.path = f"{root}/_batches"
 
-    def ids(self) -> list[int]:
+    def batches(self) -> DataFrame:
         try:
-            return [r["batch_id"] for r in self.spark.read.parquet(self.path).select("batch_id").collect()]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return []
-            raise
+            return self.spark.read.parquet(self.path).select("batch_id")
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return self.spark.createDataFrame([], "batch_id long")
+
+    def has(self, batch_id: int) -> bool:
+        return not self.batches().filter(F.col("batch_id") == batch_id).isEmpty()
 
     def add(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.path)
@@ -58,9 +64,8 @@ class BatchLog:
 
 def committed(spark: SparkSession, root: str, output: str) -> DataFrame:
     """The rows of ``output`` written by handled batches."""
-    ids = BatchLog(spark, root).ids()
     df = spark.read.parquet(f"{root}/{output}")
-    return df.filter(F.col("batch_id").isin(ids)).drop("batch_id")
+    return df.join(BatchLog(spark, root).batches(), "batch_id", "left_semi").drop("batch_id")
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -73,15 +78,16 @@ def _earliest_copies(batch: DataFrame) -> DataFrame:
     return first_by_order(rides, ["ride_id"], ["file_name", *SURVIVOR_ORDER])
 
 
-def _seen_ids(spark: SparkSession, root: str, output: str, key: str) -> DataFrame:
-    ids = BatchLog(spark, root).ids()
+def _not_seen(rides: DataFrame, root: str, output: str, key: str) -> DataFrame:
+    """The written ``rides`` whose id no handled batch has in ``output``."""
     try:
-        df = spark.read.parquet(f"{root}/{output}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], f"{key} string")
-        raise
-    return df.filter(F.col("batch_id").isin(ids)).select(key)
+        seen = committed(rides.sparkSession, root, output)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return rides
+    known = seen.select(F.col(key).alias("ride_id")).join(broadcast_if_small(rides.select("ride_id")), "ride_id", "left_semi")
+    return rides.join(broadcast_if_small(known), "ride_id", "left_anti")
 
 
 def trip_batch_handler(root: str, derived: Sequence[Derived] = (), raw_output: bool = False):
@@ -96,14 +102,11 @@ def trip_batch_handler(root: str, derived: Sequence[Derived] = (), raw_output: b
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         log = BatchLog(spark, root)
-        if batch_id in log.ids():
+        if log.has(batch_id):
             return
-        survivors = _earliest_copies(batch)
-        seen = _seen_ids(spark, root, main, key)
-        fresh = survivors.join(seen.withColumnRenamed(key, "ride_id"), "ride_id", "left_anti")
         staged_path = f"{root}/_staged/{batch_id}"
-        fresh.write.mode("overwrite").parquet(staged_path)
-        fresh = spark.read.parquet(staged_path)
+        _earliest_copies(batch).write.mode("overwrite").parquet(staged_path)
+        fresh = _not_seen(spark.read.parquet(staged_path), root, main, key)
         if raw_output:
             _write_partition(fresh.select(*TRIP_COLUMNS, "file_name"), f"{root}/{main}", batch_id)
         else:
