@@ -66,6 +66,10 @@ def spark_rows(df) -> list[tuple]:
     return rows(pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns))
 
 
+def column_types(df) -> str:
+    return ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in df.schema)
+
+
 def assert_same(df, tables_dir: str, sql: str) -> None:
     got = spark_rows(df)
     want_df = duck(tables_dir, sql)

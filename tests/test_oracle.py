@@ -5,7 +5,8 @@ The odd tables hold NULLs, repeated rows and repeated keys.
 
 import pytest
 
-from tests.compare import assert_same
+from tests.columns import COLUMNS
+from tests.compare import assert_same, column_types
 from velostar import jobs
 from velostar.operators import analytics, bike_histories, cleaning, dedup, joins, quality, repair, star, weather, weather_effect
 from velostar.plans import ingest, star_transform, warehouse
@@ -61,7 +62,15 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, data_root, name):
     tables = f"{data_root}/sf0.01"
-    assert_same(getattr(jobs, name)(spark, tables), tables, CASES[name])
+    result = getattr(jobs, name)(spark, tables)
+    if name in COLUMNS:
+        assert column_types(result) == COLUMNS[name]
+    assert_same(result, tables, CASES[name])
+
+
+@pytest.mark.parametrize("name", ["archive_month_ingest", "trip_csv_scan", "csv_line_validation", "approx_active_stations_per_day", "approx_heavy_hitter_stations"])
+def test_column_types_of_other_jobs(spark, data_root, name):
+    assert column_types(getattr(jobs, name)(spark, f"{data_root}/sf0.001")) == COLUMNS[name]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
