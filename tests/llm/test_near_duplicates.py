@@ -57,3 +57,12 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
     got = sorted(map(tuple, find(docs).collect()), key=str)
     assert got == [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (None, 2, None, True)]
     assert find(docs.limit(0)).count() == 0
+
+
+def test_a_pair_is_given_though_an_earlier_band_agrees_in_its_bytes_only(spark):
+    # All bytes of the signatures are equal; the first band's whole values differ, the second's don't.
+    signs = spark.createDataFrame([(i, bytearray(20), [i, 7]) for i in (1, 2, 3)], "id long, signature binary, bands array<long>")
+    members = spark.createDataFrame([(i, 1, 99) for i in (1, 2, 3)], "id long, band int, bucket long")
+    groups = spark.createDataFrame([(1, 1), (2, 1)], "id long, component long")
+    found = near_duplicates._across(members, signs, groups, near_duplicates.least_matches(80, 1e-4, 20), 20)
+    assert sorted(map(tuple, found.collect())) == [(1, 3), (2, 3)]

@@ -152,13 +152,13 @@ def _across(members: DataFrame, signs: DataFrame, groups: DataFrame, least: list
         for rows in _of_one_key(batches):
             ids, groups, band, part = (rows.column(k).to_numpy(zero_copy_only=False) for k in (1, 2, 3, 4))
             signs = _matrix(rows.column(5), length)
+            bands = rows.column(6).flatten().to_numpy().reshape(len(rows), -1)
             i, j = np.nonzero((groups[:, None] != groups) & (ids[:, None] < ids) & ((part[:, None] != part) | (part.min() == part.max())))
             alive = _survivors(signs, signs, i, j, least)
             i, j = i[alive], j[alive]
-            # A pair that shares several bands is given by the first of them only.
-            cut = length // BAND_ROWS * BAND_ROWS
-            shared = (signs[i, :cut] == signs[j, :cut]).reshape(len(i), cut // BAND_ROWS, BAND_ROWS).all(axis=2)
-            first = shared.argmax(axis=1) == band[0] if len(i) else np.zeros(0, bool)
+            # A pair that shares several bands is given by the first of them only.  The bands' own hashes
+            # decide, as they do for buckets: a signature's bytes may agree where the whole values differ.
+            first = (bands[i] == bands[j]).argmax(axis=1) == band[0]
             if first.any():
                 yield pa.RecordBatch.from_arrays([pa.array(ids[i[first]]), pa.array(ids[j[first]])], ["a", "b"])
 
@@ -168,7 +168,7 @@ def _across(members: DataFrame, signs: DataFrame, groups: DataFrame, least: list
     dealt = grouped.join(open_buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     key = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("key")
-    rows = dealt.join(signs, "id").select(key, "id", "component", "band", "part", "signature")
+    rows = dealt.join(signs, "id").select(key, "id", "component", "band", "part", "signature", "bands")
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long")
 
 
@@ -217,7 +217,7 @@ def near_duplicates(
     rows = staged(signatures(docs, id_col, text_col, words, length), "near-duplicate-signatures")
     usable = rows.filter(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     classes = staged(usable.groupBy("key1", "key2").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "near-duplicate-classes")
-    signs = classes.select("id", "signature")
+    signs = classes.select("id", "signature", "bands")
     least = least_matches(percent, miss, length)
     entries = classes.select("id", F.posexplode(F.slice("bands", 1, bands)).alias("band", "value")).select("id", "band", F.xxhash64("band", "value").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
