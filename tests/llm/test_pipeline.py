@@ -1,5 +1,8 @@
+import os
 import random
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.texts import edited, prose, sentence
 
@@ -24,4 +27,5 @@ def test_each_stage_takes_effect(spark, scratch):
         assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in left.collect()} == out, name
         docs = left
     bins = corpus_pipeline.STAGES[-1][1](spark, docs, scratch).collect()
-    assert sum(b.used for b in bins) == sum(len((r.text or "").encode()) for r in docs.collect())
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert sum(b.used for b in bins) == sum(len(library.encode(r.text or "", add_special_tokens=False).ids) for r in docs.collect())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.texts import edited, prose, sentence
-from velostar.llm import decontamination, language, packing, repeated_spans, token_counts, toxicity
+from velostar.llm import decontamination, jobs, language, packing, repeated_spans, token_counts, toxicity
 
 RNG = random.Random(12)
 
@@ -39,6 +39,15 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack_documents(docs.limit(0), F.col("n")).count() == 0
 
 
+def test_documents_are_packed_by_their_tokens(spark, scratch):
+    # The long text has more bytes than the longest sequence has room for, but fewer tokens.
+    texts = ["the house " * 2000, "It's 42!!", "漢字 かな", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    want = [(i, 0, len(library.encode(t, add_special_tokens=False).ids)) for i, t in enumerate(texts) if t]
+    assert sorted((p.id, p.start, p.length) for b in jobs.packed_sequences(spark, scratch).collect() for p in b.pieces) == want
+
+
 def test_languages_are_told_apart(spark):
     def text(letters):
         return " ".join("".join(RNG.choice(letters) for _ in range(RNG.randint(2, 6))) for _ in range(60))

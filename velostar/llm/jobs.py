@@ -19,10 +19,14 @@ def _held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 == 1, F.lit(False))
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return token_counts.token_counts(docs, file.read())
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document under the vocabulary ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return token_counts.token_counts(read_table(spark, tables_dir, "documents"), file.read())
+    return _counted(read_table(spark, tables_dir, "documents"))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +42,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into training sequences of a byte-level model, whose tokens are UTF-8 bytes."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), F.octet_length("text"))
+    """All documents packed into training sequences, measured in tokens of the same vocabulary as their counts."""
+    return pack(spark, read_table(spark, tables_dir, "documents"), tables_dir)
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,5 +118,5 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences that hold all the documents' text."""
-    return packing.pack_documents(docs, F.octet_length("text"))
+    """Training sequences that hold all the documents' tokens."""
+    return packing.pack_documents(_counted(docs), F.col("n_tokens"))
