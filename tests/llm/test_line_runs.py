@@ -46,3 +46,13 @@ def test_null_ids_and_no_rows(spark):
     got = sorted(((r.doc_id or 0), r.text, r.n_lines_removed) for r in without_repeated_lines(docs).collect())
     assert got == [(0, text, 0), (1, text, 0), (1, text, 0), (2, "", 1)]
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_boilerplate_goes_and_single_words_stay(spark):
+    shared = ["All rights reserved.", "And.", "版权所有，不得转载。", "是的。", "สงวนลิขสิทธิ์ทั้งหมด", "และ"]
+    texts = ["\n".join(f"{x}\nOnly {i} has line {k}." for k, x in enumerate(shared)) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in without_repeated_lines(docs).collect()}
+    assert got[0] == texts[0].split("\n")
+    for i in range(1, 20):
+        assert got[i] == [x for x in texts[i].split("\n") if x not in shared[::2]]

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from velostar.llm.staging import staged
 
 PLACE = ["id", "text_key"]
+# Chinese and Japanese, then Thai, Lao, Burmese and Khmer, put no spaces between words.  Without
+# a dictionary, each stretch of so many characters that goes on counts as one more word.
+_UNSPACED = {r"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]": 3, r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]": 6}
+_FURTHER_WORD = "|".join(f"{letter}{{{n}}}(?={letter})" for letter, n in _UNSPACED.items())
 
 
 def _ranked(positions: DataFrame, keys: list[str]) -> DataFrame:
@@ -34,7 +38,7 @@ def _ranked(positions: DataFrame, keys: list[str]) -> DataFrame:
 def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
     """``id, text_key, runs`` for rows ``id, text_key, text``: ranges of lines to delete, ends included."""
     lines = docs.select(*PLACE, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    words = F.size(F.filter(F.split("text", r"\s"), lambda w: w != ""))
+    words = F.size(F.filter(F.split("text", r"\s"), lambda w: w != "")) + F.regexp_count("text", F.lit(_FURTHER_WORD))
     positions = lines.select(*PLACE, "line", F.xxhash64("text").alias("hash"), words.alias("words"))
     level = _ranked(positions, ["hash"])
     length, covered = 1, None
@@ -57,11 +61,12 @@ def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
     return runs.groupBy(*PLACE).agg(F.collect_list(F.struct("from", "to")).alias("runs"))
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 5) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 2) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from ``text_col``, and ``n_lines_removed``.
 
-    A run counts if it has at least ``least_words`` words in all, so short
-    lines that recur by chance stay unless their neighbours recur with them.
+    A run counts if it has at least ``least_words`` words in all, so single
+    words that recur by chance stay unless their neighbours recur with them.
+    In scripts without spaces, words are estimated from the characters.
     The copy in the document of the smallest id, and the first one within it,
     stays.  A text may become empty, not null.
 
