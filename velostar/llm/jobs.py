@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.llm import (
-    decontamination, language, line_runs, near_duplicates, packing, personal_data, repeated_spans, token_counts, toxicity, vector_duplicates,
+    decontamination, language, line_runs, near_duplicates, packing, personal_data, quality, repeated_spans, token_counts, toxicity, vector_duplicates,
 )
 from velostar.llm.staging import small_side, staged
 from velostar.sources.tables import read_table
 
 
-def _held_out(id_col: str = "doc_id") -> Column:
-    """A third of the documents, chosen by their id, from which no label is learned."""
-    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 == 1, F.lit(False))
+def _held_out(id_col: str = "doc_id", parts: int = 3, part: int = 1) -> Column:
+    """One of ``parts`` parts of the documents, chosen by their id, from which no label is learned."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % parts == part, F.lit(False))
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -68,6 +68,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score; 0.3 and more is predicted good."""
+    docs, held_out = read_table(spark, tables_dir, "documents").select("doc_id", "text"), _held_out(parts=5, part=0)
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out)
+    model = quality.fit(toxicity.labelled_sample(docs, labels, label_col="quality"), F.col("quality"))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of five-word runs have a similarity of at least 0.85."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
