@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import GOLDEN_ROWS, golden_csv
+from velostar.operators.cleaning import clean_trips
+from velostar.operators.star import trips_fact
 from velostar.plans import ingest
 from velostar.plans.warehouse import LoadRejected, Warehouse
 from velostar.schemas import RIDE_LOG_SCHEMA, STAR_TABLES
@@ -105,6 +107,27 @@ def test_restart_under_the_same_id_loses_no_file(spark, scratch, monkeypatch):
     assert ingest.ingest_new_files(both, wh, files, "run", f"{scratch}/staged") == 0
 
 
+def test_a_run_reads_no_earlier_trips(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.create()
+    files = ingest.FileLog(spark, f"{scratch}/files")
+    kinds = {f.name: f.dataType for f in RIDE_LOG_SCHEMA}
+
+    def rides(ids, name):
+        df = spark.createDataFrame([(i, name) for i in ids], "ride_id string, file_name string")
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in kinds.items()])
+
+    wh.append("trips_fact", trips_fact(clean_trips(rides(["old"], ""))))
+    asked = []
+    read = wh.read
+    monkeypatch.setattr(wh, "read", lambda table, load_ids=None: asked.append(load_ids) or read(table, load_ids))
+    ingest.ingest_new_files(rides(["old", "a"], "202401-tripdata_1.csv"), wh, files, "run-1", f"{scratch}/staged")
+    ingest.ingest_new_files(rides(["a", "b", "old"], "202402-tripdata_1.csv"), wh, files, "run-2", f"{scratch}/staged")
+    # The first run looks into the one load from elsewhere, the second into none.
+    assert [len(ids) for ids in asked] == [1, 0]
+    assert sorted(r.trip_id for r in read("trips_fact").collect()) == ["a", "b", "old"]
+
+
 def test_replace_switches_in_one_commit(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     wh.create()
@@ -143,8 +166,8 @@ def test_resume_after_commit_before_file_record(spark, scratch):
         fh.write(golden_csv(GOLDEN_ROWS))
     raw = read_trip_csv(spark, incoming).withColumn("file_name", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
     # A run that committed its trips but stopped before recording its files.
-    rows = ingest.new_fact_rows(raw, wh.read("trips_fact").select("trip_id"))
-    wh.load_or_raise({"trips_fact": ingest.stage_rows(rows, f"{scratch}/staged/a")}, "run-a")
+    rows = trips_fact(clean_trips(raw))
+    wh.load_or_raise({"trips_fact": rows}, "run-a")
     assert files.seen().count() == 0
     ingest.ingest_new_files(raw, wh, files, "run-b", f"{scratch}/staged")
     assert wh.read("trips_fact").count() == 5

@@ -83,7 +83,7 @@ def weather_dim(clean: DataFrame, responses: DataFrame, limit: int | None = None
     )
     answers = latest_answers(responses)
     joined = keys.join(answers, ["latitude", "longitude", "dt"], "inner")
-    return joined.select("time_id", "latitude", "longitude", *PARSED_COLUMNS)
+    return joined.select("time_id", *PARSED_COLUMNS, "latitude", "longitude")
 
 
 # A provider maps key columns (latitude, longitude, dt as pandas Series) to
@@ -234,8 +234,8 @@ WEATHER_DIM_SQL = f"""
 WITH k AS (
   SELECT DISTINCT started_at, start_lat, start_lng FROM ({CLEAN_TRIPS_SQL}) c WHERE started_at IS NOT NULL
 ), a AS ({LATEST_ANSWERS_SQL})
-SELECT k.started_at AS time_id, k.start_lat AS latitude, k.start_lng AS longitude,
-  a.temperature_c, a.precipitation_mm, a.weather_condition
+SELECT k.started_at AS time_id, a.temperature_c, a.precipitation_mm, a.weather_condition,
+  k.start_lat AS latitude, k.start_lng AS longitude
 FROM k JOIN a ON a.latitude = k.start_lat AND a.longitude = k.start_lng
   AND a.dt = epoch_us(k.started_at) // 1000000
 """

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velostar.operators.cleaning import enrich_trips
-from velostar.operators.dedup import first_by_order
 from velostar.operators.joins import broadcast_if_small
 from velostar.operators.star import fact_columns
-from velostar.schemas import SURVIVOR_ORDER, TRIP_COLUMNS
+from velostar.schemas import RIDE_LOG_SCHEMA, SURVIVOR_ORDER, TRIP_COLUMNS
 from velostar.sources.archives import expand_archives, select_months
 from velostar.sources.csv_trips import parse_trip_lines
+from velostar.streaming.first_copies import disk_state, first_copies
 
 
 LANDED_SCHEMA = T.StructType(
@@ -69,20 +69,8 @@ def trips_from_lines(lines: DataFrame) -> DataFrame:
     return parse_trip_lines(lines, keep=("file_name", "member"))
 
 
-def clean_new_files(raw: DataFrame) -> DataFrame:
-    """Cleaned trips of a batch of files; the earliest file's copy of a ride wins.
-
-    Within one file the usual survivor order applies.
-    """
-    best = first_by_order(raw, ["ride_id"], ["file_name", *SURVIVOR_ORDER])
-    return enrich_trips(best.select(*TRIP_COLUMNS))
-
-
-def new_fact_rows(raw_batch: DataFrame, existing_ids: DataFrame) -> DataFrame:
-    """Fact rows of a batch of new files whose trip id is not loaded yet."""
-    clean = clean_new_files(raw_batch).filter(F.col("ride_id").isNotNull())
-    fact = clean.select(*fact_columns())
-    return fact.join(existing_ids.select("trip_id").distinct(), "trip_id", "left_anti")
+# Warehouse loads of the incremental ingest are named so, with the number of the batch.
+INGEST_LOAD = "ingested-"
 
 
 class FileLog:
@@ -104,23 +92,30 @@ class FileLog:
         files.select("file_name", F.lit(run_id).alias("run_id")).write.mode("append").parquet(self.path)
 
 
-def stage_rows(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _loads_from_elsewhere(warehouse, accounted: FileLog) -> list[str]:
+    """Committed loads of the fact that are neither the ingest's own nor accounted for."""
+    loads = warehouse.committed_ids("trips_fact").filter(~F.col("load_id").startswith(INGEST_LOAD))
+    done = accounted.seen().select(F.col("file_name").alias("load_id"))
+    return sorted(r["load_id"] for r in loads.join(F.broadcast(done), "load_id", "left_anti").collect())
 
 
 def ingest_new_files(raw: DataFrame, warehouse, files: FileLog, run_id: str, staging: str) -> int:
     """One incremental run: clean the files not seen before and append new trips.
 
-    Steps, each durable before the next: the new fact rows (trip ids not yet
-    in the fact) are staged; they are appended under ``run_id``, which
-    becomes visible with its log entry; the processed files are recorded.
-    A stop before the commit leaves nothing visible and the files unrecorded,
-    so the next run redoes them; a stop after the commit but before the
-    files are recorded makes the next run find their trips already loaded,
-    so it appends nothing twice.  Returns the number of new files.
+    The files' rows are added to a folder below ``staging`` that a stream
+    follows.  Its keyed state holds all trip ids so far, so a run works on its
+    own rows and never reads the earlier trips; of a ride's copies the
+    earliest file's stays.  Trips that other loads have put into the
+    warehouse since the last run are added to the state first.  ``staging``
+    has to be the same folder for all runs.
+
+    Each batch of the stream is one load, which is repeated under its id if
+    a run stops before the stream has noted it.  The processed files are
+    recorded last: if a run stops before that, the next one offers them
+    again, and the state finds nothing new in them.  Returns the number of
+    new files.
     """
+    spark = raw.sparkSession
     # One row per recorded file: broadcast after a size check, so the raw
     # rows are not shuffled by file name, where one file may hold most rows.
     seen = broadcast_if_small(files.seen().select("file_name").distinct())
@@ -129,15 +124,27 @@ def ingest_new_files(raw: DataFrame, warehouse, files: FileLog, run_id: str, sta
     n_files = new_files.count()
     if n_files == 0:
         return 0
-    existing = warehouse.read("trips_fact").select("trip_id")
-    # A run that stopped after its commit may start again under its id, with
-    # more files by then; what they add needs a load of its own.
-    load_id, n = run_id, 1
-    while warehouse.is_committed(load_id):
-        n += 1
-        load_id = f"{run_id}.{n}"
-    staged = stage_rows(new_fact_rows(new_rows, existing), f"{staging}/{load_id}")
-    warehouse.load_or_raise({"trips_fact": staged}, load_id)
+    accounted = FileLog(spark, f"{staging}/loads")
+    loads = _loads_from_elsewhere(warehouse, accounted)
+    # Their trips count as rides of the file '', which comes before all others.
+    known = warehouse.read("trips_fact", loads).select(F.col("trip_id").alias("ride_id"), F.lit("").alias("file_name"))
+    offered = new_rows.select(*TRIP_COLUMNS, "file_name").unionByName(known, allowMissingColumns=True)
+    offered.write.mode("append").parquet(f"{staging}/offered")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        path = f"{staging}/fresh/{batch_id}"
+        batch.filter("file_name != ''").write.mode("overwrite").parquet(path)
+        # The batch belongs to the stream's own session; the warehouse works in the caller's.
+        fresh = spark.read.parquet(path)
+        fact = enrich_trips(fresh.select(*TRIP_COLUMNS)).select(*fact_columns())
+        warehouse.load_or_raise({"trips_fact": fact}, f"{INGEST_LOAD}{batch_id}")
+
+    stream = first_copies(spark.readStream.schema(RIDE_LOG_SCHEMA).parquet(f"{staging}/offered"))
+    writer = stream.writeStream.foreachBatch(load).outputMode("update").option("checkpointLocation", f"{staging}/checkpoint")
+    with disk_state(spark):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    accounted.record(spark.createDataFrame([(i,) for i in loads], "file_name string"), run_id)
     files.record(new_files, run_id)
     return n_files
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,8 +133,8 @@ class Warehouse:
     def is_committed(self, load_id: str) -> bool:
         return self._log().filter(F.col("load_id") == load_id).limit(1).count() > 0
 
-    def read(self, table: str) -> DataFrame:
-        """The visible rows of ``table``: those of committed loads, declared columns.
+    def read(self, table: str, load_ids: Iterable[str] | None = None) -> DataFrame:
+        """The visible rows of ``table``: those of committed loads, or only of ``load_ids``; declared columns.
 
         The committed ids (one per load, a short list) become a filter on the
         partition column, so Spark prunes every other partition before
@@ -142,6 +142,8 @@ class Warehouse:
         """
         cols = [c for c, _ in STAR_TABLES[table]]
         ids = [r["load_id"] for r in self.committed_ids(table).collect()]
+        if load_ids is not None:
+            ids = sorted(set(ids) & set(load_ids))
         data = self.spark.table(f"{self.db}.{table}")
         return data.filter(F.col("load_id").isin(ids)).select(*cols)
 
@@ -151,12 +153,14 @@ class Warehouse:
         cols = [c for c, _ in STAR_TABLES[table]]
         out = df.select(*cols, F.lit(load_id).alias("load_id"))
         mode = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(mode)
-        self.spark.conf.set(mode, "dynamic")
+        # The setting counts in the session that the rows belong to.
+        conf = df.sparkSession.conf
+        before = conf.get(mode)
+        conf.set(mode, "dynamic")
         try:
             out.write.insertInto(f"{self.db}.{table}", overwrite=True)
         finally:
-            self.spark.conf.set(mode, before)
+            conf.set(mode, before)
 
     def _commit(self, load_id: str, tables: int, replaces: str | None = None) -> None:
         last = self._log().agg(F.max("seq").alias("m")).first()["m"]

@@ -1,22 +1,22 @@
 """Streaming ingest of arriving trip files, exactly once across restarts.
 
 Trip files land in a folder in ascending name order.  A streaming query
-reads the folder with a checkpoint, so each file is taken once; every
-micro-batch is handled by ``foreachBatch``:
+reads the folder with a checkpoint, so each file is taken once.  Its keyed
+state holds the rides of earlier batches, so only new ones, one copy each,
+reach ``foreachBatch``:
 
 1. if the batch id is already in the batch log, the batch was fully handled
    before a stop and is skipped;
-2. the batch is deduplicated (earliest file first, then the survivor order)
-   and its ids are looked up among those committed by earlier batches: the
-   batch's ids go to the tasks that read the history's id column, so the
-   history itself is never shuffled;
-3. each output is written to its ``batch_id`` partition, replacing whatever
+2. each output is written to its ``batch_id`` partition, replacing whatever
    a failed attempt of the same batch left;
-4. the batch id is appended to the batch log, which makes its partitions
+3. the batch id is appended to the batch log, which makes its partitions
    visible.
 
+No step reads what earlier batches wrote, so a batch costs the same after
+years of trips as on the first day.
+
 Readers keep only partitions of logged batches.  Derived outputs (counts per
-station, hourly windows, weather) are written per batch in step 3 and merged
+station, hourly windows, weather) are written per batch in step 2 and merged
 when read, so they survive restarts exactly like the fact rows.
 """
 
@@ -29,11 +29,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.operators.cleaning import enrich_trips
-from velostar.operators.dedup import first_by_order
-from velostar.operators.joins import broadcast_if_small, left_join_nonnull
+from velostar.operators.joins import left_join_nonnull
 from velostar.operators.star import fact_columns
 from velostar.operators.weather import PARSED_COLUMNS, latest_answers
-from velostar.schemas import FACT_COLUMNS, RIDE_LOG_SCHEMA, SURVIVOR_ORDER, TRIP_COLUMNS
+from velostar.schemas import FACT_COLUMNS, RIDE_LOG_SCHEMA, TRIP_COLUMNS
+from velostar.streaming.first_copies import disk_state, first_copies
 
 # A derived output: name and a function of (new fact rows with start
 # positions, their raw survivors) returning the rows to store for the batch.
@@ -72,43 +72,26 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def _earliest_copies(batch: DataFrame) -> DataFrame:
-    # One raw row per ride id: earliest file, then the survivor order.
-    rides = batch.filter(F.col("ride_id").isNotNull())
-    return first_by_order(rides, ["ride_id"], ["file_name", *SURVIVOR_ORDER])
-
-
-def _not_seen(rides: DataFrame, root: str, output: str, key: str) -> DataFrame:
-    """The written ``rides`` whose id no handled batch has in ``output``."""
-    try:
-        seen = committed(rides.sparkSession, root, output)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return rides
-    known = seen.select(F.col(key).alias("ride_id")).join(broadcast_if_small(rides.select("ride_id")), "ride_id", "left_semi")
-    return rides.join(broadcast_if_small(known), "ride_id", "left_anti")
-
-
 def trip_batch_handler(root: str, derived: Sequence[Derived] = (), raw_output: bool = False):
-    """The ``foreachBatch`` function of the trip ingest stream.
+    """The ``foreachBatch`` function of the trip ingest stream, which gets rides that are new.
 
-    With ``raw_output`` the stored rows are the raw survivors (13 trip
-    columns and ``file_name``) instead of fact rows.
+    With ``raw_output`` the stored rows are the raw rides (13 trip columns
+    and ``file_name``) instead of fact rows.
     """
     main = "rides" if raw_output else "fact"
-    key = "ride_id" if raw_output else "trip_id"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         log = BatchLog(spark, root)
         if log.has(batch_id):
+            # Nothing is written again, but the stream needs the batch's state.
+            batch.write.format("noop").mode("overwrite").save()
             return
         staged_path = f"{root}/_staged/{batch_id}"
-        _earliest_copies(batch).write.mode("overwrite").parquet(staged_path)
-        fresh = _not_seen(spark.read.parquet(staged_path), root, main, key)
+        batch.select(*TRIP_COLUMNS, "file_name").write.mode("overwrite").parquet(staged_path)
+        fresh = spark.read.parquet(staged_path)
         if raw_output:
-            _write_partition(fresh.select(*TRIP_COLUMNS, "file_name"), f"{root}/{main}", batch_id)
+            _write_partition(fresh, f"{root}/{main}", batch_id)
         else:
             clean = enrich_trips(fresh.select(*TRIP_COLUMNS))
             fact = clean.select(*fact_columns(), "start_lat", "start_lng")
@@ -141,14 +124,16 @@ def run_trip_ingest(
     ``root`` holds the stream checkpoint, the batch log and the outputs; a
     later call with the same ``root`` resumes where this one stopped.
     """
-    stream = trip_file_stream(spark, folder, files_per_batch)
-    q = (
+    stream = first_copies(trip_file_stream(spark, folder, files_per_batch))
+    writer = (
         stream.writeStream.foreachBatch(trip_batch_handler(root, derived, raw_output))
+        .outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    with disk_state(spark):
+        query = writer.start()
+    query.awaitTermination()
 
 
 # -- derived outputs ------------------------------------------------------
