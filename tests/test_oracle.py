@@ -9,7 +9,7 @@ from tests.columns import COLUMNS
 from tests.compare import assert_same, column_types
 from velostar import jobs
 from velostar.operators import analytics, bike_histories, cleaning, dedup, joins, quality, repair, star, weather, weather_effect
-from velostar.plans import ingest, star_transform, warehouse
+from velostar.plans import ingest, reconciliation, star_transform, tracked_star, warehouse
 
 CASES = {
     "ride_dedup": dedup.RIDE_DEDUP_SQL,
@@ -52,6 +52,8 @@ CASES = {
     "bulk_append_load": repair.BULK_APPEND_LOAD_SQL,
     "incremental_trip_ingest": ingest.INCREMENTAL_TRIP_INGEST_SQL,
     "warehouse_star_load": warehouse.WAREHOUSE_STAR_LOAD_SQL,
+    "tracked_star_build": tracked_star.TRACKED_STAR_BUILD_SQL,
+    "warehouse_reconciliation": reconciliation.WAREHOUSE_RECONCILIATION_SQL,
     "station_dwell_times": bike_histories.STATION_DWELL_TIMES_SQL,
     "bike_relocation_log": bike_histories.BIKE_RELOCATION_LOG_SQL,
     "rider_retention_cohorts": bike_histories.RIDER_RETENTION_COHORTS_SQL,

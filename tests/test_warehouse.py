@@ -187,3 +187,25 @@ def test_monthly_refresh_twice_and_missing_month(spark, scratch):
     assert wh.read("trips_fact").count() == 5
     empty = ingest.monthly_refresh(arch, responses, wh, f"{scratch}/m", "202402").collect()
     assert {(r["rows_offered"], r["status"]) for r in empty} == {(0, "committed")}
+
+
+def test_refresh_of_a_folder_goes_on_after_a_rejected_month(spark, data_root, scratch):
+    import io
+    import os
+    import zipfile
+
+    os.makedirs(f"{scratch}/zips")
+    for month, station in (("202401", "Alpha"), ("202402", "A" * 300), ("202403", "Alpha")):
+        with zipfile.ZipFile(f"{scratch}/zips/{month}-tripdata.zip", "w") as archive:
+            lines = golden_csv([GOLDEN_ROWS[0].replace("r1,", f"{month},").replace("Alpha", station)])
+            archive.writestr(f"{month}-tripdata_1.csv", io.StringIO(lines).read())
+    responses = spark.read.parquet(f"{data_root}/sf0.001/weather_responses.parquet")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.create()
+    for _ in range(2):
+        report = ingest.refresh_archive_folder(spark, f"{scratch}/zips", responses, wh, f"{scratch}/runs").collect()
+        assert len(report) == 18
+        assert {r.year_month: r.status for r in report} == {"202401": "committed", "202402": "rolled_back", "202403": "committed"}
+        assert sorted(r.trip_id for r in wh.read("trips_fact").collect()) == ["202401", "202403"]
+    # The second run found all months loaded, so each one's count is that of the end.
+    assert {r.rows_after for r in report if r.table_name == "trips_fact"} == {2}

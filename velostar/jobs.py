@@ -19,7 +19,7 @@ from velostar.operators import analytics, approx, bike_histories, graph, joins,
 from velostar.operators.cleaning import clean_trips as _clean
 from velostar.operators.dedup import dedup_rides
 from velostar.plans import ingest as ingest_plan
-from velostar.plans import star_transform
+from velostar.plans import reconciliation, star_transform, tracked_star
 from velostar.plans.warehouse import Warehouse
 from velostar.session import ensure_utc, run_folder, shared_root
 from velostar.sources.archives import expand_archives
@@ -354,6 +354,12 @@ def warehouse_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.load(star_transform.read_star(spark, root), "star-load")
 
 
+def warehouse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that the warehouse lacks, has in excess or shows otherwise than the raw files, by month."""
+    trips, _ = _loaded(spark, tables_dir)
+    return reconciliation.reconcile(_fact(spark, tables_dir), trips, run_folder(spark, "reconciliation"))
+
+
 def incremental_trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact after ingesting the trip files in three runs (the last finds nothing new)."""
     root = run_folder(spark, "incremental")
@@ -413,6 +419,11 @@ def monthly_refresh(spark: SparkSession, tables_dir: str, month: str | None = No
 # -- bikes, riders and the weather ----------------------------------------
 
 
+def tracked_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the star schema of rides that name bike and rider; return the fact with their attributes."""
+    return tracked_star.build_tracked_star(_tracked(spark, tables_dir), run_folder(spark, "tracked_star"))
+
+
 def station_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long bikes stand at each station, by hour of arrival."""
     return bike_histories.station_dwell_times(_tracked(spark, tables_dir))

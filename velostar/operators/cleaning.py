@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +44,17 @@ CLEAN_COLUMNS = [
 ]
 
 
-def enrich_trips(deduped: DataFrame, station_default: str = UNKNOWN, coordinate_default: float = 0.0) -> DataFrame:
+def enrich_trips(
+    deduped: DataFrame, station_default: str = UNKNOWN, coordinate_default: float = 0.0, keep: Sequence[str] = ()
+) -> DataFrame:
     """Row-wise enrichment of deduplicated raw trips (no shuffle).
 
     Adds the recoded ``user_type``, the duration, start and end calendar
     parts, fills stations and coordinates, and measures the great-circle
     distance between the filled positions.  Missing coordinates become
     ``coordinate_default`` before the distance is taken, so a ride with no
-    end point measures to (0, 0) unless another default is given.
+    end point measures to (0, 0) unless another default is given.  ``keep``
+    names further columns that stay as they are.
     """
     filled = {c: F.coalesce(F.col(c), F.lit(station_default)) for c in STATION_COLUMNS}
     coords = {c: fill_coordinate(F.col(c), coordinate_default) for c in COORDINATE_COLUMNS}
@@ -68,7 +73,7 @@ def enrich_trips(deduped: DataFrame, station_default: str = UNKNOWN, coordinate_
         **calendar_parts(F.col("ended_at"), "end_"),
         "trip_distance_km": haversine_km(coords["start_lat"], coords["start_lng"], coords["end_lat"], coords["end_lng"]),
     }
-    return deduped.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
+    return deduped.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS], *keep)
 
 
 def clean_trips(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from velostar.operators.cleaning import enrich_trips
 from velostar.operators.joins import broadcast_if_small
 from velostar.operators.star import fact_columns
 from velostar.schemas import RIDE_LOG_SCHEMA, SURVIVOR_ORDER, TRIP_COLUMNS
-from velostar.sources.archives import expand_archives, select_months
+from velostar.sources.archives import expand_archives, read_archive_files, select_months
 from velostar.sources.csv_trips import parse_trip_lines
 from velostar.streaming.first_copies import disk_state, first_copies
 
@@ -166,6 +166,31 @@ def monthly_refresh(archives: DataFrame, responses: DataFrame, warehouse, root:
     return warehouse.load(read_star(archives.sparkSession, star_root), f"month-{month}")
 
 
+FOLDER_REPORT = "year_month string, table_name string, rows_offered long, status string, rows_after long"
+
+
+def refresh_archive_folder(spark: SparkSession, folder: str, responses: DataFrame, warehouse, root: str) -> DataFrame:
+    """Run the monthly refresh for each month with a ``yyyyMM*.zip`` file in ``folder``, in ascending order.
+
+    Returns one row per month and table: ``rows_offered``, whether that
+    month's load was ``committed`` or ``rolled_back``, and the table's
+    ``rows_after`` it.  A month that rolls back doesn't stop later ones.
+    Another run over the same ``root`` and warehouse lands and builds the
+    months again, but loads none of them twice.
+
+    Months are found by file name; a month's step opens only its own files.
+    """
+    from velostar.plans.star_transform import run_concurrently
+
+    names = read_archive_files(spark, folder).select("year_month").distinct().collect()
+    rows = []
+    for month in sorted(r["year_month"] for r in names if r["year_month"]):
+        report = monthly_refresh(read_archive_files(spark, folder, [month]), responses, warehouse, root, month).collect()
+        after = run_concurrently(lambda r: warehouse.read(r["table_name"]).count(), report, len(report))
+        rows += [(month, r["table_name"], r["rows_offered"], r["status"], n) for r, n in zip(report, after, strict=True)]
+    return spark.createDataFrame(rows, FOLDER_REPORT)
+
+
 def _incremental_sql() -> str:
     from velostar.operators.cleaning import clean_trips_sql
     from velostar.operators.dedup import DEDUP_SQL_TEMPLATE

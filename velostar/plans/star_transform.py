@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +56,9 @@ def build_star(clean: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_star(tables: dict[str, DataFrame], root: str, concurrent: int = 6) -> None:
-    """Write every star table below ``root``, replacing the previous output.
+    """Write the star ``tables`` below ``root``, replacing the previous output.
 
-    The six writes are independent Spark jobs over the same staged input;
+    The writes are independent Spark jobs over the same staged input;
     they are submitted from ``concurrent`` threads so that small dimension
     jobs overlap with the fact instead of waiting for it.
     """
@@ -71,7 +73,7 @@ def write_star(tables: dict[str, DataFrame], root: str, concurrent: int = 6) ->
             df = df.select(*[f.name for f in star_schema(t).fields], "latitude", "longitude")
         df.write.mode("overwrite").parquet(f"{root}/{STAR_PATHS[t]}")
 
-    run_concurrently(write, STAR_LOAD_ORDER, concurrent)
+    run_concurrently(write, [t for t in STAR_LOAD_ORDER if t in tables], concurrent)
 
 
 def run_concurrently(fn, items, workers: int) -> list:
@@ -88,9 +90,9 @@ def run_concurrently(fn, items, workers: int) -> list:
         return list(pool.map(fn, items))
 
 
-def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def read_star(spark: SparkSession, root: str, tables: Sequence[str] = STAR_LOAD_ORDER) -> dict[str, DataFrame]:
     """The star datasets written below ``root``."""
-    return {t: spark.read.parquet(f"{root}/{p}") for t, p in STAR_PATHS.items()}
+    return {t: spark.read.parquet(f"{root}/{STAR_PATHS[t]}") for t in tables}
 
 
 def star_schema_transform(raw: DataFrame, responses: DataFrame, root: str) -> DataFrame:

@@ -38,7 +38,8 @@ def read_archive_files(spark: SparkSession, folder: str, months: Iterable[str] |
     table.  Months are selected with a path filter, so other files are never
     opened.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+    names = "*.zip" if months is None else f"{{{','.join(sorted(set(months)))}}}*.zip"
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", names)
     df = reader.load(folder).select(
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         F.regexp_extract("path", r"/(\d{6})[^/]*$", 1).alias("year_month"),

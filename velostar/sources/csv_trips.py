@@ -22,7 +22,7 @@ _STRING_CELLS = ", ".join(f"`{c}` string" for c in TRIP_COLUMNS)
 
 
 def read_trip_csv(spark: SparkSession, path: str, strict_header: bool = False) -> DataFrame:
-    """Every headered trip CSV under ``path`` (a file, folder or glob).
+    """Every headered trip file named ``*.csv`` under ``path`` (a file, folder or glob).
 
     Spark reads the files in parallel, split by size; the declared schema
     means no inference pass.  Cells bind by position; with
@@ -33,7 +33,7 @@ def read_trip_csv(spark: SparkSession, path: str, strict_header: bool = False) -
 
 def read_trip_log(spark: SparkSession, path: str, strict_header: bool = False) -> DataFrame:
     """The trips of ``read_trip_csv`` with the name of their file in ``file_name``."""
-    cells = spark.read.schema(_STRING_CELLS).options(header=True, enforceSchema=not strict_header, **CSV_OPTIONS).csv(path)
+    cells = spark.read.schema(_STRING_CELLS).options(header=True, enforceSchema=not strict_header, pathGlobFilter="*.csv", **CSV_OPTIONS).csv(path)
     return cells.select(*[typed_cell(F.col(c), c).alias(c) for c in TRIP_COLUMNS], F.col("_metadata.file_name").alias("file_name"))
 
 
