@@ -24,8 +24,9 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 def test_clustered_files_do_not_overlap(spark, data_root, scratch):
     fact = jobs.trips_fact(spark, f"{data_root}/sf0.01")
-    back = clustered_fact_write(fact, f"{scratch}/fact", partitions=4)
+    back = clustered_fact_write(fact, f"{scratch}/fact", trips_per_file=fact.count() // 4 + 1)
     assert back.count() == fact.count()
+    assert len(glob.glob(f"{scratch}/fact/*.parquet")) == 4
     ranges = []
     for path in sorted(glob.glob(f"{scratch}/fact/*.parquet")):
         col = pq.read_table(path, columns=["start_time_id"]).column(0).to_pylist()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.test_graph_approx import _pagerank_numpy
 from velostar import jobs
-from velostar.operators.models import station_demand_forecast
+from velostar.operators.models import hourly_departures, station_demand_forecast
+from velostar.operators.quality import SchemaMismatch, raw_schema_validation
 from velostar.operators.dedup import dedup_rides
 from velostar.operators.models import DEFAULT_CUTOFF, _cut, duration_training_set
 
@@ -147,3 +148,40 @@ def test_idle_stations_and_failed_answers_in_the_forecast(spark):
     got = station_demand_forecast(fact, weather)
     sums = {r[0]: r[1] for r in got.groupBy("station_id").agg(F.sum("forecast_departures")).collect()}
     assert sums["B"] == 0 and 22 < sums["A"] < 27
+
+
+def test_ride_dated_ahead_leaves_the_forecast_alone(spark, data_root, scratch):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/ride_log.parquet")
+    # A made-up ride whose clock is a year ahead.
+    ahead = raw.filter("started_at is not null and start_station_id is not null").orderBy(F.desc("file_name"), "ride_id").limit(1)
+    ahead = ahead.withColumn("ride_id", F.lit("AHEAD")).withColumn("started_at", F.expr("started_at + interval 1 year"))
+    raw.write.parquet(f"{scratch}/a/ride_log.parquet")
+    raw.unionByName(ahead).write.parquet(f"{scratch}/b/ride_log.parquet")
+    for side in "ab":
+        spark.read.parquet(f"{data_root}/sf0.001/weather_responses.parquet").write.parquet(f"{scratch}/{side}/weather_responses.parquet")
+    plain, with_ahead = ({tuple(r) for r in jobs.station_demand_forecast(spark, f"{scratch}/{side}").collect()} for side in "ab")
+    assert plain == with_ahead and sum(r[2] for r in plain) > 0
+
+
+def test_forecast_beats_the_same_hour_of_the_last_week(spark, data_root):
+    fact = jobs.trips_fact(spark, f"{data_root}/sf0.1").filter("start_time_id < timestamp'2024-06-29'").checkpoint()
+    history = fact.filter("start_time_id < timestamp'2024-06-22'")
+    week = station_demand_forecast(history, horizon_hours=168)
+    known = hourly_departures(fact).withColumnRenamed("start_station_id", "station_id")
+    last = known.select("station_id", F.expr("hour + interval 7 days").alias("hour"), F.col("departures").alias("before"))
+    both = week.join(known, ["station_id", "hour"], "left").join(last, ["station_id", "hour"], "left").fillna(0)
+    error = both.agg(F.sum(F.expr("pow(forecast_departures - departures, 2)")).alias("ours"), F.sum(F.expr("pow(before - departures, 2)")).alias("naive")).first()
+    assert error.ours < error.naive
+
+
+def test_raw_table_with_another_schema_is_rejected(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/ride_log.parquet")
+    changed = [
+        raw.withColumnRenamed("ride_id", "trip_id"),
+        raw.select("rideable_type", "ride_id", *raw.columns[2:]),
+        raw.withColumn("start_lat", F.col("start_lat").cast("string")),
+        raw.drop("file_name"),
+    ]
+    for df in changed:
+        with pytest.raises(SchemaMismatch):
+            raw_schema_validation(df)

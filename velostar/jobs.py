@@ -24,6 +24,7 @@ from velostar.plans.warehouse import Warehouse
 from velostar.session import ensure_utc, run_folder, shared_root
 from velostar.sources.archives import expand_archives
 from velostar.sources.tables import read_table
+from velostar.streaming.trips import ahead_of_file
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,7 +479,11 @@ def rider_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Departures per station forecast for the 24 hours after the history."""
-    clean = _checkpointed(_cleaned(spark, tables_dir))
+    """Departures per station forecast for the 24 hours after the history.
+
+    Rides dated after the month of their file, as a wrong clock dates them,
+    are left out; one of them would move the end of the history.
+    """
+    clean = _checkpointed(_clean(_raw(spark, tables_dir).filter(~ahead_of_file())))
     w = weather.weather_dim(clean, _responses(spark, tables_dir))
     return models.station_demand_forecast(star.trips_fact(clean), w)

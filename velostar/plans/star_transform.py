@@ -112,19 +112,25 @@ def staged_clean(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/staged/clean_trips")
 
 
-def clustered_fact_write(fact: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+# Trips in one file of the clustered fact, about a quarter of a gigabyte.
+TRIPS_PER_FILE = 5_000_000
+
+
+def clustered_fact_write(fact: DataFrame, path: str, trips_per_file: int = TRIPS_PER_FILE) -> DataFrame:
     """Write the fact range-partitioned and sorted by ``start_time_id``.
 
     Range partitioning gives every file a time range disjoint from the
     others (NULL start times share the first range), sorting within files
     keeps row-group statistics tight, and microsecond timestamps make those
-    statistics usable, so readers skip files and row groups by time.
+    statistics usable, so readers skip files and row groups by time.  There
+    are as many ranges as the number of trips asks for, so files keep their
+    size as the fact grows.  ``fact`` is read three times (for its count, the
+    ranges and the write) and should be a written table.
     """
     spark = fact.sparkSession
     use_micros(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        fact.repartitionByRange(n, F.col("start_time_id").asc_nulls_first())
+        fact.repartitionByRange(max(1, -(-fact.count() // trips_per_file)), F.col("start_time_id").asc_nulls_first())
         .sortWithinPartitions(F.col("start_time_id").asc_nulls_first())
         .write.mode("overwrite")
         .parquet(path)

@@ -4,10 +4,11 @@ Spark has no transaction spanning several Parquet tables, so a load works
 through a load log:
 
 1. every table carries a ``load_id`` partition column;
-2. a load first checks every offered row against the declared lengths, then
-   writes its rows into its own ``load_id`` partition of each table
-   (replacing whatever an earlier failed attempt of the same id left);
-3. only when all six writes succeeded is one row appended to the load log.
+2. a load writes its rows into its own ``load_id`` folder of each table
+   (replacing whatever an earlier failed attempt of the same id left), and
+   the same pass checks them against the declared lengths;
+3. only when all six writes succeeded and every row fits are the folders
+   registered and one row appended to the load log.
 
 Readers see a table through ``read``, which keeps only partitions whose
 ``load_id`` is in the log: either all six appends of a load are visible or
@@ -24,10 +25,11 @@ import datetime as _dt
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velostar.plans.star_transform import conform, run_concurrently
 from velostar.schemas import STAR_LOAD_ORDER, STAR_TABLES, varchar_limits
 
 LOG_TABLE = "load_log"
@@ -149,18 +151,34 @@ class Warehouse:
 
     # -- loading ---------------------------------------------------------
 
-    def _write(self, table: str, df: DataFrame, load_id: str) -> None:
-        cols = [c for c, _ in STAR_TABLES[table]]
-        out = df.select(*cols, F.lit(load_id).alias("load_id"))
-        mode = "spark.sql.sources.partitionOverwriteMode"
-        # The setting counts in the session that the rows belong to.
-        conf = df.sparkSession.conf
-        before = conf.get(mode)
-        conf.set(mode, "dynamic")
-        try:
-            out.write.insertInto(f"{self.db}.{table}", overwrite=True)
-        finally:
-            conf.set(mode, before)
+    def _write(self, table: str, df: DataFrame, load_id: str) -> tuple[int, int]:
+        """Write ``df`` to the load's own folder of ``table``; nothing reads it yet.
+
+        Returns the rows written and those that break a declared length
+        (in characters), counted in the same pass.
+        """
+        bad = F.lit(False)
+        for c, n in varchar_limits(table).items():
+            bad = bad | F.coalesce(F.char_length(c) > n, F.lit(False))
+        seen = Observation()
+        rows = conform(df, table).observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad"))
+        rows.write.mode("overwrite").parquet(self._folder(table, load_id))
+        return int(seen.get.get("rows", 0)), int(seen.get.get("bad", 0))
+
+    def _folder(self, table: str, load_id: str) -> str:
+        return f"{self.root}/{table}/load_id={load_id}"
+
+    def _register(self, table: str, load_id: str) -> None:
+        name, folder = f"{self.db}.{table}", self._folder(table, load_id)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (load_id = '{load_id}') LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(name)
+
+    def _add(self, table: str, df: DataFrame, load_id: str, replaces: str | None = None) -> None:
+        _, bad = self._write(table, df, load_id)
+        if bad:
+            raise LoadRejected(f"{bad} rows for {table} exceed declared lengths")
+        self._register(table, load_id)
+        self._commit(load_id, 1, replaces)
 
     def _commit(self, load_id: str, tables: int, replaces: str | None = None) -> None:
         last = self._log().agg(F.max("seq").alias("m")).first()["m"]
@@ -170,45 +188,27 @@ class Warehouse:
         )
         log.write.insertInto(f"{self.db}.{LOG_TABLE}")
 
-    def check(self, offered: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
-        """Per table: (rows offered, rows breaking a declared length).
-
-        One aggregate per table, the six submitted concurrently; lengths are
-        counted in characters.
-        """
-        from velostar.plans.star_transform import run_concurrently
-
-        names = [t for t in STAR_LOAD_ORDER if t in offered]
-
-        def count(t: str) -> tuple[int, int]:
-            bad = F.lit(False)
-            for c, n in varchar_limits(t).items():
-                bad = bad | F.coalesce(F.char_length(c) > n, F.lit(False))
-            r = offered[t].agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad")).first()
-            return int(r["n"]), int(r["bad"])
-
-        return dict(zip(names, run_concurrently(count, names, 6)))
-
     def load(self, offered: Mapping[str, DataFrame], load_id: str) -> DataFrame:
         """Append the offered tables as one all-or-nothing load.
 
         Returns ``table_name, rows_offered, status`` per table, status
-        ``committed`` for all or ``rolled_back`` for all.  A load id already
-        committed is not written again.
+        ``committed`` for all or ``rolled_back`` for all.  The tables are
+        written at the same time, each in one pass that also checks its rows;
+        a row too long for its table leaves the whole load unregistered.  A
+        load id already committed is not written again.
         """
-        counts = self.check(offered)
+        names = [t for t in STAR_LOAD_ORDER if t in offered]
         if self.is_committed(load_id):
+            counts = run_concurrently(lambda t: (offered[t].count(), 0), names, 6)
             status = "committed"
-        elif any(bad for _, bad in counts.values()):
-            status = "rolled_back"
         else:
-            for t in STAR_LOAD_ORDER:
-                if t in offered:
-                    self._write(t, offered[t], load_id)
-            self._commit(load_id, len(offered))
-            status = "committed"
-        rows = [(t, counts[t][0], status) for t in STAR_LOAD_ORDER if t in counts]
-        return self.spark.createDataFrame(rows, REPORT_SCHEMA)
+            counts = run_concurrently(lambda t: self._write(t, offered[t], load_id), names, 6)
+            status = "rolled_back" if any(bad for _, bad in counts) else "committed"
+            if status == "committed":
+                for t in names:
+                    self._register(t, load_id)
+                self._commit(load_id, len(names))
+        return self.spark.createDataFrame([(t, n, status) for t, (n, _) in zip(names, counts, strict=True)], REPORT_SCHEMA)
 
     def load_or_raise(self, offered: Mapping[str, DataFrame], load_id: str) -> DataFrame:
         """``load``, raising ``LoadRejected`` when the load rolls back."""
@@ -220,24 +220,20 @@ class Warehouse:
     def append(self, table: str, df: DataFrame, load_id: str | None = None) -> None:
         """Plain append of ``df`` to one table, visible at once; no duplicate check."""
         lid = load_id or f"append-{uuid.uuid4().hex[:12]}"
-        self._write(table, df, lid)
-        self._commit(lid, 1)
+        self._add(table, df, lid)
 
     def seed(self, initial: Mapping[str, DataFrame], load_id: str = "initial") -> None:
         """Start tables with rows that earlier loads left, kept exactly as they are.
 
-        Such rows may break today's declared lengths, so they are placed as
-        files of the ``load_id`` partition rather than inserted through the
-        length check, then registered and committed.
+        Such rows may break today's declared lengths, so these are not checked.
         """
         if self.is_committed(load_id):
             return
         for t in STAR_LOAD_ORDER:
             if t in initial:
                 cols = [c for c, _ in STAR_TABLES[t]]
-                initial[t].select(*cols).write.mode("overwrite").parquet(f"{self.root}/{t}/load_id={load_id}")
-                self._recover(t)
-                self.spark.catalog.refreshTable(f"{self.db}.{t}")
+                initial[t].select(*cols).write.mode("overwrite").parquet(self._folder(t, load_id))
+                self._register(t, load_id)
         self._commit(load_id, len(initial))
 
     def replace(self, table: str, df: DataFrame) -> None:
@@ -249,8 +245,7 @@ class Warehouse:
         lid = f"rewrite-{uuid.uuid4().hex[:12]}"
         staged = f"{self.root}/_staged/{table}-{lid}"
         df.write.parquet(staged)
-        self._write(table, self.spark.read.parquet(staged), lid)
-        self._commit(lid, 1, replaces=table)
+        self._add(table, self.spark.read.parquet(staged), lid, replaces=table)
 
 
 def _star_load_sql() -> str:
