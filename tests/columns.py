@@ -56,6 +56,7 @@ COLUMNS = {
     "weather_response_parse": "lookup_id bigint, latitude double, longitude double, dt bigint, ok boolean, temperature_c double, precipitation_mm double, weather_condition string",
     "tracked_star_build": "trip_id string, start_station_id string, end_station_id string, start_time_id timestamp, end_time_id timestamp, user_id string, bike_id string, trip_duration_seconds int, trip_distance_km double, user_type string, birth_year int, gender string, bike_type string",
     "warehouse_reconciliation": "month string, outcome string, trips bigint, warehouse_rows bigint",
+    "weather_backfill": "latitude double, longitude double, dt bigint, asked boolean, status int, temperature_c double, precipitation_mm double, weather_condition string",
     "weather_sensitivity": "station_id string, rainy_departures bigint, expected_departures double, ratio double",
     "weekday_hour_profile": "user_type string, day_of_week int, hour int, trips bigint, avg_duration_minutes double",
 }

@@ -34,6 +34,7 @@ CASES = {
     "weather_response_parse": weather.WEATHER_RESPONSE_PARSE_SQL,
     "weather_dim": weather.WEATHER_DIM_SQL,
     "weather_lookup": weather.WEATHER_LOOKUP_SQL,
+    "weather_backfill": weather.WEATHER_BACKFILL_SQL,
     "star_schema_transform": star.TRIPS_FACT_SQL,
     "star_join": joins.STAR_JOIN_SQL,
     "weather_condition_usage": joins.WEATHER_CONDITION_USAGE_SQL,

@@ -3,6 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
+from velostar import jobs
 from velostar.functions.weather import parse_weather
 from velostar.operators import weather
 
@@ -74,3 +75,10 @@ def test_latest_answer_wins(spark):
     assert best["weather_condition"] == "Unknown"
     best = weather.latest_answers(df.filter("lookup_id < 3")).first()
     assert best["weather_condition"] == "B"
+
+
+def test_second_backfill_asks_only_failed_keys(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    runs = [{(r.latitude, r.longitude, r.dt): r for r in jobs.weather_backfill(spark, tables, f"{scratch}/answers").collect()} for _ in range(2)]
+    assert {k for k, r in runs[1].items() if r.asked} == {k for k, r in runs[0].items() if r.asked and r.status != 200} != set()
+    assert {k: tuple(r)[4:] for k, r in runs[0].items()} == {k: tuple(r)[4:] for k, r in runs[1].items()}

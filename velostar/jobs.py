@@ -181,6 +181,16 @@ def weather_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.parse_answers(spark.read.parquet(stored))
 
 
+def weather_backfill(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Weather of every trip start; the provider is asked only where no usable answer is stored.
+
+    ``store`` is the lasting folder of new answers; without one, the run
+    starts with the recorded answers alone.
+    """
+    store = store or f"{run_folder(spark, 'weather_answers')}/answers"
+    return weather.backfill_weather(_cleaned(spark, tables_dir), _responses(spark, tables_dir), store)
+
+
 # -- star schema ---------------------------------------------------------
 
 

@@ -9,10 +9,12 @@ they are parsed, so a retried task never changes what was recorded.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +22,7 @@ from velostar.functions.weather import parse_weather
 from velostar.operators.cleaning import CLEAN_TRIPS_SQL
 from velostar.operators.columns import distinct_rows, limit_rows, require
 from velostar.operators.dedup import first_by_order
+from velostar.session import run_folder
 
 PARSED_COLUMNS = ["temperature_c", "precipitation_mm", "weather_condition"]
 
@@ -125,6 +128,9 @@ ANSWER_SCHEMA = T.StructType(
 )
 
 
+STORED_SCHEMA = T.StructType([*ANSWER_SCHEMA.fields, T.StructField("fetched_at", T.TimestampType())])
+
+
 # Calls for a single key before its answer is stored as failed.
 ATTEMPTS = 3
 
@@ -194,6 +200,43 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     return answers.select("latitude", "longitude", "dt", "status", *[p[c].alias(c) for c in PARSED_COLUMNS])
 
 
+def new_answers(spark: SparkSession, store: str) -> DataFrame:
+    """The answers that earlier backfills added to ``store``, in the form of recorded ones."""
+    try:
+        return spark.read.schema(STORED_SCHEMA).parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], STORED_SCHEMA)
+
+
+def backfill_weather(clean: DataFrame, responses: DataFrame, store: str, provider: Provider = offline_provider) -> DataFrame:
+    """The weather of every trip start, asking the provider only where no usable answer is stored.
+
+    Usable answers are those of ``responses`` and of earlier runs that tell
+    the weather; the latest counts.  Every other key is asked once and its
+    answer added to the folder ``store``, where later runs find it, also
+    after a run that stopped.  Returns one row per key: ``latitude,
+    longitude, dt``, whether this run ``asked`` it, the ``status`` and the
+    parsed weather.
+    """
+    spark = clean.sparkSession
+    keys = ["latitude", "longitude", "dt"]
+    columns = ["lookup_id", *keys, "status", "body", "fetched_at"]
+    stored = responses.select(*columns).unionByName(new_answers(spark, store), allowMissingColumns=True).select(*columns)
+    usable = latest_answers(stored.filter(parse_weather(F.col("status"), F.col("body"))["ok"]))
+    # The keys are found once and split into answered and open ones by one join.
+    matched = lookup_keys(clean).join(usable.withColumn("known", F.lit(True)), keys, "left")
+    folder = f"{run_folder(spark, 'weather-backfill')}/keys"
+    matched.write.parquet(folder)
+    matched = spark.read.parquet(folder)
+    run = f"{store}/run={uuid.uuid4().hex}"
+    call_provider(matched.filter("known is null").select(*keys), provider).withColumn("fetched_at", F.current_timestamp()).write.parquet(run)
+    asked = parse_answers(spark.read.parquet(run)).withColumn("asked", F.lit(True))
+    known = matched.filter("known").select(*keys, F.lit(False).alias("asked"), F.lit(200).alias("status"), *PARSED_COLUMNS)
+    return known.unionByName(asked)
+
+
 # Reference SQL (DuckDB) of the answer parse; the rules mirror parse_weather.
 _PARSE_SQL_BODY = """
   CASE WHEN ok THEN t - 273.15 ELSE 0.0 END AS temperature_c,
@@ -253,3 +296,18 @@ SELECT latitude, longitude, dt,
   CASE WHEN dt % 10 = 0 THEN 'Unknown' WHEN dt % 4 = 0 THEN 'Rain' ELSE 'Clear' END AS weather_condition
 FROM k
 """
+
+# Reference SQL (DuckDB) of the weather of all trip starts, completed by the offline provider.
+WEATHER_BACKFILL_SQL = f"""
+WITH k AS ({WEATHER_LOOKUP_SQL}), a AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY latitude, longitude, dt ORDER BY fetched_at DESC, lookup_id DESC) AS rn
+    FROM ({WEATHER_RESPONSE_PARSE_SQL.replace("dt, ok,", "dt, ok, fetched_at,")}) p WHERE ok
+  ) WHERE rn = 1
+)
+SELECT k.latitude, k.longitude, k.dt, a.dt IS NULL AS asked, CASE WHEN a.dt IS NULL THEN k.status ELSE 200 END AS status,
+  CASE WHEN a.dt IS NULL THEN k.temperature_c ELSE a.temperature_c END AS temperature_c,
+  CASE WHEN a.dt IS NULL THEN k.precipitation_mm ELSE a.precipitation_mm END AS precipitation_mm,
+  CASE WHEN a.dt IS NULL THEN k.weather_condition ELSE a.weather_condition END AS weather_condition
+FROM k LEFT JOIN a ON a.latitude = k.latitude AND a.longitude = k.longitude AND a.dt = k.dt
+"""
