@@ -1,9 +1,12 @@
 import random
 import re
 
+import pyarrow as pa
+
 from tests.llm.texts import edited, prose
 from velostar.llm import near_duplicates
 from velostar.llm.near_duplicates import near_duplicates as find
+from velostar.llm.words import parts_of
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -64,5 +67,29 @@ def test_a_pair_is_given_though_an_earlier_band_agrees_in_its_bytes_only(spark):
     signs = spark.createDataFrame([(i, bytearray(20), [i, 7]) for i in (1, 2, 3)], "id long, signature binary, bands array<long>")
     members = spark.createDataFrame([(i, 1, 99) for i in (1, 2, 3)], "id long, band int, bucket long")
     groups = spark.createDataFrame([(1, 1), (2, 1)], "id long, component long")
-    found = near_duplicates._across(members, signs, groups, near_duplicates.least_matches(80, 1e-4, 20), 20)
-    assert sorted(map(tuple, found.collect())) == [(1, 3), (2, 3)]
+    texts = spark.createDataFrame([(i, "one and the same text") for i in (1, 2, 3)], "id long, text string")
+    found = near_duplicates._across(members, signs, groups, texts, 80, 5, near_duplicates.least_matches(80, 1e-4, 20), 20)
+    # One link brings 3 to the others; a second one would say nothing new.
+    (link,) = found.collect()
+    assert link.a == 3 and link.b in (1, 2)
+
+
+def test_copies_just_below_the_threshold_stay_apart(spark):
+    # Made-up copies of one text, each with other words in places of its own, so that no two are similar enough.
+    words = [f"w{i}" for i in range(400)]
+    rng = random.Random(6)
+    rows = []
+    for c in range(300):
+        text = list(words)
+        for i in rng.sample(range(400), 9):
+            text[i] = f"x{c}-{i}"
+        rows.append((c, " ".join(text), None))
+    expected = brute_force([r[:2] for r in rows], 85)
+    assert len({component for _, component, _ in expected.values()}) > 200
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in find(spark.createDataFrame(rows, SCHEMA), percent=85).collect()}
+    assert got == expected
+
+
+def test_parts_of_a_batch_follow_its_bytes():
+    batch = pa.RecordBatch.from_arrays([pa.array(["aa", None, "b" * 50, "cc", "dd", "ee"])], ["text"])
+    assert [p.column(0).to_pylist() for p in parts_of(batch, 0, most=5)] == [["aa", None], ["b" * 50], ["cc", "dd"], ["ee"]]

@@ -4,10 +4,10 @@
    signature.  Texts with equal sets form one class, so exact copies cost
    nothing later on.
 2. Signatures are cut into bands; classes that agree on a band share a
-   bucket.  Each member is paired with the bucket's first one, and after
-   linked members have been grouped, only members of different groups are
-   still compared, inside tasks and block by block, so a bucket never gives
-   all its pairs.
+   bucket.  Each member is paired with the bucket's best connected one, and
+   after linked members have been grouped, only members of different groups
+   are still compared, inside tasks and block by block, so a bucket never
+   gives all its pairs.
 3. Candidates are compared signature batch by signature batch.  After each
    batch, pairs whose similarity can hardly reach the threshold, given the
    matches so far, are dropped (BayesLSH, Satuluri and Parthasarathy, 2012).
@@ -17,7 +17,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from velostar.llm.components import components
 from velostar.llm.staging import small_side, staged
-from velostar.llm.words import WHITE_SPACE, WordHasher, run_hashes, text_bytes
+from velostar.llm.words import WHITE_SPACE, WordHasher, parts_of, run_hashes, text_bytes
 
 BAND_ROWS = 8
 BATCH = 20
@@ -79,7 +79,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, length:
         random = np.random.Generator(np.random.PCG64(8))
         factor = random.integers(0, 2**63, length, np.uint64) * np.uint64(2) + np.uint64(1)
         shift = random.integers(0, 2**63, length, np.uint64)
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in parts_of(whole, 1)):
             sizes, keys, bands, values = [], [], [], []
             for shingles in _shingle_sets(hasher, batch.column(1), words):
                 least = np.full(length, 2**32 - 1, np.uint64)
@@ -145,22 +145,59 @@ def _of_one_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def _across(members: DataFrame, signs: DataFrame, groups: DataFrame, least: list[int], length: int) -> DataFrame:
-    """Possible pairs ``a, b`` of a bucket's members that no link has brought into one group yet."""
+def _links_between(pairs: Iterable[tuple[int, int]], groups: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Those of the ``pairs`` that are similar on their full sets, without any that join what is joined already."""
+    joined = {g: g for g in groups}
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(g: int) -> int:
+        while joined[g] != g:
+            joined[g] = g = joined[joined[g]]
+        return g
+
+    for i, j in pairs:
+        one, other = find(groups[i]), find(groups[j])
+        if one == other:
+            continue
+        shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        if shared * 100 >= (len(sets[i]) + len(sets[j]) - shared) * percent:
+            joined[one] = other
+            yield i, j
+
+
+def _across(members: DataFrame, signs: DataFrame, groups: DataFrame, texts: DataFrame, percent: int, words: int, least: list[int], length: int) -> DataFrame:
+    """Links ``a, b`` between a bucket's members that no link has brought into one group yet.
+
+    Pairs exist only inside tasks.  A first pass over the signatures names
+    the members that have a possible partner; a second one gets their full
+    sets as well and gives the links that join two groups.
+    """
+
+    def possible(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        ids, groups, band, part = (rows.column(k).to_numpy(zero_copy_only=False) for k in (1, 2, 3, 4))
+        signs = _matrix(rows.column(5), length)
+        bands = rows.column(6).flatten().to_numpy().reshape(len(rows), -1)
+        i, j = np.nonzero((groups[:, None] != groups) & (ids[:, None] < ids) & ((part[:, None] != part) | (part.min() == part.max())))
+        alive = _survivors(signs, signs, i, j, least)
+        i, j = i[alive], j[alive]
+        # A pair that shares several bands is looked at in the first of them only.  The bands' own hashes
+        # decide, as they do for buckets: a signature's bytes may agree where the whole values differ.
+        first = (bands[i] == bands[j]).argmax(axis=1) == band[0]
+        return i[first], j[first]
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _of_one_key(batches):
+            found = np.unique(np.concatenate(possible(rows)))
+            if len(found):
+                yield rows.select([0, 1]).take(pa.array(found))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _of_one_key(batches):
-            ids, groups, band, part = (rows.column(k).to_numpy(zero_copy_only=False) for k in (1, 2, 3, 4))
-            signs = _matrix(rows.column(5), length)
-            bands = rows.column(6).flatten().to_numpy().reshape(len(rows), -1)
-            i, j = np.nonzero((groups[:, None] != groups) & (ids[:, None] < ids) & ((part[:, None] != part) | (part.min() == part.max())))
-            alive = _survivors(signs, signs, i, j, least)
-            i, j = i[alive], j[alive]
-            # A pair that shares several bands is given by the first of them only.  The bands' own hashes
-            # decide, as they do for buckets: a signature's bytes may agree where the whole values differ.
-            first = (bands[i] == bands[j]).argmax(axis=1) == band[0]
-            if first.any():
-                yield pa.RecordBatch.from_arrays([pa.array(ids[i[first]]), pa.array(ids[j[first]])], ["a", "b"])
+            ids, groups = rows.column(1).to_pylist(), rows.column(2).to_pylist()
+            sets = [s.values.to_numpy() for s in rows.column(7)]
+            pairs = zip(*(x.tolist() for x in possible(rows)), strict=True)
+            found = [(ids[i], ids[j]) for i, j in _links_between(pairs, groups, sets, percent)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
 
     grouped = members.join(groups, "id", "left").select("bucket", "band", "id", F.coalesce("component", "id").alias("component"))
     open_buckets = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
@@ -168,24 +205,36 @@ def _across(members: DataFrame, signs: DataFrame, groups: DataFrame, least: list
     dealt = grouped.join(open_buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     key = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("key")
-    rows = dealt.join(signs, "id").select(key, "id", "component", "band", "part", "signature", "bands")
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long")
+    blocks = staged(dealt.select(key, "id", "component", "band", "part"), "near-duplicate-blocks")
 
+    def by_block(rows: DataFrame, *more: str) -> DataFrame:
+        columns = ["key", "id", "component", "band", "part", "signature", "bands", *more]
+        return rows.join(signs, "id").select(*columns).repartition("key").sortWithinPartitions("key")
+
+    found = staged(by_block(blocks).mapInArrow(name, "key long, id long"), "near-duplicate-members")
+    sets = _full_sets(found.select("id"), texts, words)
+    return by_block(blocks.join(found, ["key", "id"]).join(sets, "id"), "shingles").mapInArrow(link, "a long, b long")
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+
+def _full_sets(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``id, shingles``: the whole shingle sets of the documents in ``ids``, written once."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WHITE_SPACE)
         for batch in batches:
-            sets = [s.view(np.int64) for s in _shingle_sets(hasher, batch.column(1), words)]
-            if sets:
+            for rows in parts_of(batch, 1):
+                sets = [s.view(np.int64) for s in _shingle_sets(hasher, rows.column(1), words)]
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))], ["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))], ["id", "shingles"])
 
-    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-duplicate-ids")
+    wanted = staged(ids.distinct(), "near-duplicate-ids")
     sets = texts.join(small_side(wanted), "id", "left_semi").mapInArrow(shingle, "id long, shingles array<long>")
-    sets = staged(sets, "near-duplicate-sets")
+    return staged(sets, "near-duplicate-sets")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, words)
     one, other = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"s{k}")) for k in "ab")
     shared = F.size(F.array_intersect("sa", "sb"))
     return pairs.join(one, "a").join(other, "b").filter(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b")
@@ -220,17 +269,20 @@ def near_duplicates(
     signs = classes.select("id", "signature", "bands")
     least = least_matches(percent, miss, length)
     entries = classes.select("id", F.posexplode(F.slice("bands", 1, bands)).alias("band", "value")).select("id", "band", F.xxhash64("band", "value").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    members = staged(entries.join(shared.select("bucket", "first"), "bucket"), "near-duplicate-buckets")
+    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = staged(entries.join(shared, "bucket"), "near-duplicate-buckets")
+    # The original of many edited copies shares more buckets with them than they do with each other.
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    central = members.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", -F.col("id"))).alias("c"))
+    central = central.select("bucket", (-F.col("c.col2")).alias("centre"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
-    def links_of(pairs: DataFrame) -> DataFrame:
-        return staged(_confirmed(staged(pairs.distinct(), "near-duplicate-candidates"), texts, percent, words).distinct(), "near-duplicate-links")
-
-    stars = members.filter("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = links_of(_plausible(stars, signs, least, length))
-    groups = components(links)
-    groups = components(links.unionByName(links_of(_across(members, signs, groups, least, length))))
+    ends = F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")
+    stars = members.join(central, "bucket").filter("id != centre").select(*ends).distinct()
+    candidates = staged(_plausible(stars, signs, least, length), "near-duplicate-candidates")
+    links = staged(_confirmed(candidates, texts, percent, words), "near-duplicate-links")
+    across = staged(_across(members, signs, components(links), texts, percent, words, least, length).distinct(), "near-duplicate-links")
+    groups = components(links.unionByName(across))
     ends = classes.join(groups, "id", "left").select("key1", "key2", F.coalesce("component", "id").alias("component"))
     return _labelled(rows, ends, id_col)
 

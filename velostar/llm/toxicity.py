@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.words import NOT_ALPHANUMERIC, WordHasher, run_hashes, text_bytes
+from velostar.llm.words import NOT_ALPHANUMERIC, WordHasher, parts_of, run_hashes, text_bytes
 
 FEATURES = "order long, label int, features array<int>"
 
@@ -84,7 +85,7 @@ def fit(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_ALPHANUMERIC)
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in parts_of(whole, 2)):
             text, feature = text_features(hasher, batch.column(2))
             each = np.unique(text.astype(np.int64) << 32 | feature)
             ends = np.searchsorted(each, np.arange(len(batch) + 1, dtype=np.int64) << 32).astype(np.int32)
@@ -103,10 +104,13 @@ def fit(
         ordered = np.sort(features)
         first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[: len(ordered)])
         known = ordered[first[np.diff(np.append(first, len(ordered))) >= least_texts]]
-        place = np.searchsorted(known, features)
-        usual = known[np.minimum(place, len(known) - 1)] == features if len(known) else np.zeros(len(features), bool)
         # The last coordinate is the bias, on for every text.
-        rows = [np.append(place[a:b][usual[a:b]], len(known)) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        rows = []
+        for a, b in pairwise(ends.tolist()):
+            place = np.searchsorted(known, features[a:b])
+            usual = known[np.minimum(place, len(known) - 1)] == features[a:b] if len(known) else np.zeros(b - a, bool)
+            rows.append(np.append(place[usual], len(known)).astype(np.int32))
+        del features, ordered, first, parts
         learner = Ftrl(len(known) + 1, alpha, beta, l1, l2)
         for _ in range(passes):
             for row, y in zip(rows, labels, strict=True):
@@ -129,19 +133,22 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str
     All columns and rows are kept; ``score_col`` replaces a column of that name.
     """
 
+    def chances(hasher: WordHasher, maybe: np.ndarray, texts: pa.Array) -> np.ndarray:
+        text, feature = text_features(hasher, texts)
+        text, feature = (x[maybe[feature & 0xFFFFF]] for x in (text, feature))
+        each = np.unique(text.astype(np.int64) << 32 | feature)
+        text, feature = each >> 32, each & 0x7FFFFFFF
+        place = np.minimum(np.searchsorted(model.features, feature), max(len(model.features) - 1, 0))
+        hit = model.features[place] == feature if len(model.features) else np.zeros(0, bool)
+        total = np.bincount(text[hit], model.weights[place[hit]], len(texts)) if hit.any() else np.zeros(len(texts))
+        return 1 / (1 + np.exp(-np.clip(total + model.bias, -35, 35)))
+
     def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hasher = WordHasher(NOT_ALPHANUMERIC)
         maybe = np.zeros(1 << 20, bool)
         maybe[model.features & 0xFFFFF] = True
-        for texts in batches:
-            texts = pa.Array.from_pandas(texts, type=pa.string())
-            text, feature = text_features(hasher, texts)
-            text, feature = (x[maybe[feature & 0xFFFFF]] for x in (text, feature))
-            each = np.unique(text.astype(np.int64) << 32 | feature)
-            text, feature = each >> 32, each & 0x7FFFFFFF
-            place = np.minimum(np.searchsorted(model.features, feature), max(len(model.features) - 1, 0))
-            hit = model.features[place] == feature if len(model.features) else np.zeros(0, bool)
-            total = np.bincount(text[hit], model.weights[place[hit]], len(texts)) if hit.any() else np.zeros(len(texts))
-            yield pd.Series(1 / (1 + np.exp(-np.clip(total + model.bias, -35, 35))))
+        for whole in batches:
+            texts = pa.RecordBatch.from_arrays([pa.Array.from_pandas(whole, type=pa.string())], ["text"])
+            yield pd.Series(np.concatenate([chances(hasher, maybe, rows.column(0)) for rows in parts_of(texts, 0)] or [np.zeros(0)]))
 
     return docs.withColumn(score_col, F.pandas_udf(rate, "double")(F.col(text_col)))

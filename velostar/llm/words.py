@@ -7,6 +7,7 @@ costs a small fraction of a loop over words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.zeros(0, np.uint8) if data is None else np.frombuffer(data, np.uint8)), at
 
 
+def parts_of(batch: pa.RecordBatch, text: int, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts with at most ``most`` bytes in its column number ``text``, or one longer text.
+
+    What is worked out for a part at once then follows its bytes, however
+    many rows a batch has.
+    """
+    _, at = text_bytes(batch.column(text))
+    start = 0
+    while start < len(batch):
+        stop = max(start + 1, int(np.searchsorted(at, at[start] + most, "right")) - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 class Words(NamedTuple):
     """``hashes[bounds[i]:bounds[i + 1]]`` are the words of text ``i``; ``starts`` and ``ends`` are byte positions."""
 
