@@ -71,7 +71,7 @@ def test_a_pair_is_given_though_an_earlier_band_agrees_in_its_bytes_only(spark):
     found = near_duplicates._across(members, signs, groups, texts, 80, 5, near_duplicates.least_matches(80, 1e-4, 20), 20)
     # One link brings 3 to the others; a second one would say nothing new.
     (link,) = found.collect()
-    assert link.a == 3 and link.b in (1, 2)
+    assert link.b == 3 and link.a in (1, 2)
 
 
 def test_copies_just_below_the_threshold_stay_apart(spark):
