@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -119,6 +120,12 @@ class TokenCounter(dict):
         return len(parts) - 1 + sum(map(self._count, parts))
 
 
+@lru_cache(maxsize=1)
+def _counter(vocabulary: str) -> TokenCounter:
+    """One counter for all tasks of a Python worker, so that each starts with the words of those before it."""
+    return TokenCounter(vocabulary)
+
+
 def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", limit: int = 2048) -> DataFrame:
     """``id_col, n_bytes, n_tokens, over_limit`` for each row.
 
@@ -130,7 +137,7 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     kind = docs.schema[id_col].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(vocabulary)
+        counter = _counter(vocabulary)
         for batch in batches:
             tokens = [counter.count(t.as_py() or "") for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tokens, pa.int64())], ["id", "n_bytes", "n_tokens"])
