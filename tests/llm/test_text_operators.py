@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -78,15 +79,47 @@ def test_toxic_words_are_learned(spark):
 def test_passages_shared_by_texts_stay_once(spark):
     passage = " ".join(sentence(RNG, n) for n in (12, 18, 9, 15))
     own = [prose(RNG, 120) for _ in range(6)]
-    texts = [own[0] + "\n" + passage, own[1][:-1] + " " + passage + " " + own[2], passage.replace(" ", " \t"), own[3], None, "", own[4] + " " + passage + " " + passage]
+    texts = [own[0] + "\n" + passage, own[1] + " " + passage + " " + own[2], passage.replace(" ", " \t"), own[3], None, "", own[4] + " " + passage + " " + passage, own[5][:-1] + " " + passage]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, passage, 1)], "doc_id long, text string, n_removed int")
     got = {r.doc_id: r for r in repeated_spans.without_repeated_spans(docs).collect()}
     assert [got[i].text for i in (0, 3, 4, 5, None)] == [texts[0], own[3], None, "", passage]
-    assert got[1].text == own[1][:-1] + " " + own[2] and got[2].text == "" and got[6].text == own[4] + " "
+    assert got[1].text == own[1] + " " + own[2] and got[2].text == "" and got[6].text == own[4] + " "
     assert got[1].n_removed == len(passage) + 1 == sum(s.stop - s.start for s in got[1].removed)
+    # Pasted into the middle of a sentence: that one isn't the passage's own and stays whole.
+    assert got[7].text == own[5][:-1] + " " + passage[: passage.index(".") + 2]
     assert repeated_spans.without_repeated_spans(docs.limit(0)).count() == 0
 
 
+def _without_repeats(texts):
+    """Sentences, as tuples of words, that stay when every run of at least two sentences and eight words is compared."""
+    split = [[tuple(re.findall("[a-z0-9]+", s.lower())) for s in re.split(r"(?<=[.!?])[\"')\]]{0,2}\s+|\n", t)] for t in texts]
+    split = [[s for s in t if s] for t in split]
+    seen, left = set(), []
+    for t in split:
+        runs = [(a, b) for a in range(len(t)) for b in range(a + 2, len(t) + 1) if sum(map(len, t[a:b])) >= 8]
+        gone, own = set(), set()
+        for a, b in runs:
+            key = tuple(w for s in t[a:b] for w in s)
+            if key in seen or key in own:
+                gone |= set(range(a, b))
+            own.add(key)
+        seen |= own
+        left.append([w for i, s in enumerate(t) if i not in gone for w in s])
+    return left
+
+
+def test_repeated_sentences_match_brute_force(spark):
+    # Few different sentences, with names and quotes inside, so that runs of all lengths repeat.
+    pool = [sentence(RNG, n) for n in (1, 2, 3, 3, 4, 5, 7, 9, 12)] + ["He met Mary in Paris on Monday with Doctor Smith.", 'They said "go (now!)" twice.', "No end"]
+    texts = ["".join(RNG.choice(pool) + RNG.choice([" ", "\n", "  "]) for _ in range(RNG.randint(1, 12))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in repeated_spans.without_repeated_spans(docs).collect()}
+    for i, want in enumerate(_without_repeats(texts)):
+        assert re.findall("[a-z0-9]+", got[i].text.lower()) == want, (i, texts[i])
+        for span in got[i].removed:
+            assert re.search(r"(^|\n|[.!?][\"')\]]{0,2}\s)[^a-zA-Z0-9]*$", texts[i][: span.start]), (texts[i], span)
+
+
 def test_reordered_test_passages_are_found(spark):
     parts = [sentence(RNG, n) for n in (9, 7, 11, 8)]
     tests = [(1, " ".join(parts)), (2, prose(RNG, 40)), (3, "a b c"), (4, None), (None, prose(RNG, 30))]

@@ -9,29 +9,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.staging import staged
-from velostar.llm.words import NOT_ALPHANUMERIC, WordHasher, text_bytes
+from velostar.llm.staging import small_side, staged
+from velostar.llm.words import NOT_ALPHANUMERIC, WordHasher, parts_of, text_bytes
 
 SPANS = "id long, text_key long, run long, start long, stop long, again boolean"
+CLOSING = tuple(b"\"')]")
 
 
 def sentence_starts(data: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Which words begin a sentence.
 
-    A sentence ends at a full stop, question or exclamation mark before
-    white space, and at a line's end.  A capital letter also begins one:
-    passages are often pasted into the middle of a sentence.
+    A sentence ends at a full stop, question or exclamation mark, with up to
+    two closing quotes or brackets, before white space, and at a line's end.
     """
     begins = np.zeros(len(starts) + 1, bool)
     begins[bounds[:-1]] = True
-    line = np.flatnonzero(data == 10)
     stops = np.flatnonzero((data == 46) | (data == 33) | (data == 63))
-    stops = stops[np.isin(data[np.minimum(stops + 1, len(data) - 1)], (9, 10, 13, 32))]
-    begins[np.searchsorted(starts, np.concatenate((line, stops)))] = True
-    begins = begins[:-1]
-    first = data[starts]
-    accented = (first == 0xC3) & (data[np.minimum(starts + 1, len(data) - 1)] < 0x9F)
-    return begins | ((first >= 65) & (first <= 90)) | accented
+    after = stops + 1
+    padded = np.append(data, np.full(3, 32, np.uint8))
+    for _ in range(2):
+        after += np.isin(padded[after], CLOSING)
+    stops = stops[np.isin(padded[after], (9, 10, 13, 32))]
+    begins[np.searchsorted(starts, np.concatenate((np.flatnonzero(data == 10), stops)))] = True
+    return begins[:-1]
 
 
 def sentence_runs(begins: np.ndarray, bounds: np.ndarray, sentences: int, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,13 +65,14 @@ def _runs(docs: DataFrame, sentences: int, words: int) -> DataFrame:
         hasher = WordHasher(NOT_ALPHANUMERIC)
         factor = np.uint64(0xD6E8FEB86659FD93)
         inverse = np.uint64(pow(int(factor), -1, 2**64))
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole, 2)):
             data, offsets = text_bytes(batch.column(2))
+            data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
             found = hasher(data, offsets)
             n = len(found.hashes)
             if not n:
                 continue
-            begins = sentence_starts(data[: offsets[-1]], found.starts, found.bounds)
+            begins = sentence_starts(data, found.starts, found.bounds)
             a, b = sentence_runs(begins, found.bounds, sentences, words)
             # Running sums give the hash of any run of words.
             power = np.cumprod(np.full(n, factor))
@@ -90,13 +91,15 @@ def _runs(docs: DataFrame, sentences: int, words: int) -> DataFrame:
 
 
 def without_repeated_spans(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: int = 2, words: int = 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: int = 2, words: int = 8
 ) -> DataFrame:
     """Remove passages that a document of a smaller id, or an earlier part of the text, has already.
 
     Every run of consecutive sentences, of at least ``sentences`` sentences
     and ``words`` words, is compared with all others by a hash of its words;
-    white space doesn't count.  Returns for each row
+    white space and marks don't count.  Shorter runs recur by chance.  Only
+    whole sentences go: where a passage was pasted into the middle of a
+    sentence, that sentence stays.  Returns for each row
     ``id_col, text_col, n_removed, removed``: the remaining text, how many
     bytes went, and their ranges in the UTF-8 text.  A sentence's closing
     marks go with it.
@@ -109,7 +112,8 @@ def without_repeated_spans(
     spans = staged(_runs(rows.filter("id is not null and text is not null"), sentences, words), "sentence-runs")
     once = spans.filter("not again")
     shared = once.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    later = once.join(shared.select("run", "first"), "run").filter("id > first")
+    # As a written table this side doesn't tie the other to its partitions, so Spark can split a passage that most documents hold.
+    later = once.join(small_side(staged(shared.select("run", "first"), "shared-runs")), "run").filter("id > first")
     gone = later.select("id", "text_key", "start", "stop").unionByName(spans.filter("again").select("id", "text_key", "start", "stop"))
     ranges = gone.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
 
