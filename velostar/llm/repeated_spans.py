@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.staging import small_side, staged
+from velostar.llm.staging import staged
 from velostar.llm.words import NOT_ALPHANUMERIC, WordHasher, parts_of, text_bytes
 
 SPANS = "id long, text_key long, run long, start long, stop long, again boolean"
@@ -113,7 +113,7 @@ def without_repeated_spans(
     once = spans.filter("not again")
     shared = once.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     # As a written table this side doesn't tie the other to its partitions, so Spark can split a passage that most documents hold.
-    later = once.join(small_side(staged(shared.select("run", "first"), "shared-runs")), "run").filter("id > first")
+    later = once.join(staged(shared.select("run", "first"), "shared-runs"), "run").filter("id > first")
     gone = later.select("id", "text_key", "start", "stop").unionByName(spans.filter("again").select("id", "text_key", "start", "stop"))
     ranges = gone.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
 
