@@ -111,7 +111,8 @@ def _without_repeats(texts):
 def test_repeated_sentences_match_brute_force(spark):
     # Few different sentences, with names and quotes inside, so that runs of all lengths repeat.
     pool = [sentence(RNG, n) for n in (1, 2, 3, 3, 4, 5, 7, 9, 12)] + ["He met Mary in Paris on Monday with Doctor Smith.", 'They said "go (now!)" twice.', "No end"]
-    texts = ["".join(RNG.choice(pool) + RNG.choice([" ", "\n", "  "]) for _ in range(RNG.randint(1, 12))) for _ in range(150)]
+    # An unfinished sentence ends with its line, so equal words are always divided alike.
+    texts = ["".join((x := RNG.choice(pool)) + ("\n" if x == "No end" else RNG.choice([" ", "\n", "  "])) for _ in range(RNG.randint(1, 12))) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in repeated_spans.without_repeated_spans(docs).collect()}
     for i, want in enumerate(_without_repeats(texts)):
