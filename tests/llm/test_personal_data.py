@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from velostar.llm.personal_data import personal_data
+from pyspark.sql import functions as F
+
+from velostar.llm.personal_data import _known, personal_data
 
 RULES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -85,3 +87,12 @@ def test_other_formats_are_found_and_ordinary_numbers_left(spark):
     assert [(rows[i][1], got[i].spans) for i in expected if i % 3 and got[i].spans != expected[i]] == []
     assert (got[0].n_phone, got[0].n_email) == (0, 0)
     assert got[900].spans == "phone:0:13,phone:16:27" and got[901].spans == "phone:0:11,phone:12:23"
+
+
+def test_trees_learn_from_every_proposal(spark):
+    n = 120_000
+    ids = spark.range(n).select("id", F.xxhash64("id").alias("text_key"), (F.col("id") % 2 == 0).alias("own"), (F.col("id") % 2 == 1).alias("other"))
+    proposals = ids.selectExpr("*", "1 AS kind", "'192.0.2.7' AS value", "' ' AS before", "' ' AS after", "false AS clear")
+    counted = {r.label: r.n for r in _known(proposals).groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    # Each certain address counts as it is and in two other formats.
+    assert counted == {0.0: n / 2, 1.0: n / 2 * 3}

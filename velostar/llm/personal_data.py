@@ -70,6 +70,9 @@ ORDINARY = [
 ]
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _BLOCK = 256
+# Each made-up span is learned so many times, and at least once for so many proposals.
+_COPIES = 20
+_PROPOSALS_PER_EXAMPLE = 2_500
 FEATURES = ["kind", "digits", "groups", "first", "longest", "luhn", "marked", "date", "touches", "cue"]
 
 
@@ -220,29 +223,37 @@ def _candidates(found: DataFrame) -> DataFrame:
     return both.select("id", "text_key", "start", "stop", "kind", "value", "before", "after", own.alias("own"), (~own & (F.size(same) > 0)).alias("other"), (F.size("near") == 0).alias("clear"))
 
 
-def _accepted(candidates: DataFrame, rows: int, precision: float) -> DataFrame:
-    """The proposals that the trees accept and that overlap nothing certain: ``id, text_key, kind, start, stop``.
+def _known(candidates: DataFrame) -> DataFrame:
+    """What the trees learn from all proposals: ``label, held`` and the features, with ``n``, how often each combination occurs.
 
     Certain spans, also rewritten into other formats, are what to find.
     Certain spans of another kind and proposals with neither a mark nor a cue
-    are what to leave.  Nothing is learned from all others.
+    are what to leave.  Nothing is learned from all others.  The features are
+    small numbers, so there are few combinations, however many proposals.
     """
-    part = F.pmod(F.xxhash64("id", "text_key"), F.lit(1_000_000))
-    share = min(1.0, rows / max(candidates.count(), 1)) * 1_000_000
-    sample = candidates.filter(part < F.lit(share))
     plain = F.col("clear") & ((F.col("touches") == 1) | (F.col("date") == 1) | ((F.col("marked") == 0) & (F.col("cue") == 0)))
-    ordinary = _features(sample).filter(F.col("other") | plain).select("text_key", *FEATURES, F.lit(0.0).alias("label"))
-    wanted = _features(_rewritten(sample.filter("own"))).select("text_key", *FEATURES, F.lit(1.0).alias("label"))
-    examples = _features(_examples(candidates, 20)).select("text_key", *FEATURES, "label")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    known = ordinary.unionByName(wanted).unionByName(examples)
-    known = staged(known, "personal-data-training")
+    ordinary = _features(candidates).filter(F.col("other") | plain).select("text_key", *FEATURES, F.lit(0.0).alias("label"))
+    wanted = _features(_rewritten(candidates.filter("own"))).select("text_key", *FEATURES, F.lit(1.0).alias("label"))
+    return _counted(ordinary.unionByName(wanted))
+
+
+def _counted(known: DataFrame) -> DataFrame:
     held = F.pmod(F.xxhash64("text_key", F.lit(3)), F.lit(4)) == 0
-    known = assembler.transform(known).select("kind", "label", "features", held.alias("held"))
-    model = GBTClassifier(maxIter=10, maxDepth=4, maxBins=32, seed=2).fit(known.filter("not held").select("label", "features"))
+    return known.groupBy("label", held.alias("held"), *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def _accepted(candidates: DataFrame, precision: float) -> DataFrame:
+    """The proposals that the trees accept and that overlap nothing certain: ``id, text_key, kind, start, stop``."""
+    # The made-up examples keep their share among many proposals.
+    share = max(1.0, candidates.count() / _PROPOSALS_PER_EXAMPLE / _COPIES)
+    examples = _counted(_features(_examples(candidates, _COPIES)).select("text_key", *FEATURES, "label")).withColumn("n", F.col("n") * share)
+    known = staged(_known(candidates).unionByName(examples), "personal-data-training")
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    known = assembler.transform(known).select("kind", "label", "features", "held", "n")
+    model = GBTClassifier(maxIter=10, maxDepth=4, maxBins=32, seed=2, weightCol="n").fit(known.filter("not held").select("label", "features", "n"))
     chance = vector_to_array("probability")[1]
     steps = F.floor(chance * 20).cast("int").alias("step")
-    tested = model.transform(known.filter("held")).groupBy("kind", steps).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")).collect()
+    tested = model.transform(known.filter("held")).groupBy("kind", steps).agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("right")).collect()
     limits = {}
     for kind in range(len(KINDS)):
         n = right = 0.0
@@ -265,7 +276,7 @@ def _joined(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["stop"].cast("string"))))
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_rows: int = 50_000, precision: float = 0.98) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.98) -> DataFrame:
     """``id_col``, a count for each kind, ``base_sha256`` and ``spans`` for each row.
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count the certain
@@ -278,8 +289,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     [dot] org``.  They overlap neither certain spans nor each other; of
     overlapping ones the first and then the longest stays.
 
-    The trees learn from at most about ``training_rows`` proposals, the
-    certain ones in several formats, and some made-up examples.  A kind's
+    The trees learn from all proposals, the certain ones in several formats,
+    and some made-up examples.  A kind's
     threshold is the lowest at which ``precision`` of the held-out examples
     above it are right; a kind that never reaches it gets no further spans.
     A null text counts as an empty one; null and repeated ids keep their rows.
@@ -298,7 +309,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     base = F.concat(*map(of_kind, range(len(KINDS))))
     found = staged(rows.select("id", "text_key", *KINDS, "mail", "number", F.sort_array(base).alias("base")), "personal-data")
 
-    more = _accepted(staged(_candidates(found), "personal-data-candidates"), training_rows, precision)
+    more = _accepted(staged(_candidates(found), "personal-data-candidates"), precision)
     ordered = F.array_sort(F.collect_list(F.struct("start", (-F.col("stop")).alias("back"), "kind", "stop")))
     more = more.groupBy("id", "text_key").agg(F.transform(_apart(ordered), lambda s: F.struct(s["start"], s["kind"], s["stop"])).alias("more"))
     more = more.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), "more")
