@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -132,3 +133,10 @@ def test_reordered_test_passages_are_found(spark):
     assert got[0, 1].coverage == 1 and sorted(t.n_words for t in got[0, 1].tiles) == [7, 8, 9, 11]
     assert [(t.test_word, t.doc_word, t.n_words) for t in got[5, 2].tiles] == [(0, 0, 40)]
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0 == decontamination.contaminated(docs.limit(0), items).count()
+
+
+def test_usual_numbers_are_found_range_by_range():
+    rng = np.random.default_rng(3)
+    parts = [np.append(rng.integers(0, 2**31, 500), rng.integers(0, 40, 300)).astype(np.int32) for _ in range(3)] + [np.array([2**31 - 1] * 5, np.int32)]
+    numbers, counts = np.unique(np.concatenate(parts), return_counts=True)
+    assert toxicity._usual(parts, 5).tolist() == numbers[counts >= 5].tolist()

@@ -33,6 +33,8 @@ BAND_ROWS = 8
 BATCH = 20
 # Members of a bucket on each side of one comparison; a fuller bucket is compared block by block.
 BLOCK = 256
+# Pairs of a block whose bands are compared at once.
+PAIRS = 8192
 
 
 def bands_for(percent: int, miss: float) -> int:
@@ -181,7 +183,8 @@ def _across(members: DataFrame, signs: DataFrame, groups: DataFrame, texts: Data
         i, j = i[alive], j[alive]
         # A pair that shares several bands is looked at in the first of them only.  The bands' own hashes
         # decide, as they do for buckets: a signature's bytes may agree where the whole values differ.
-        first = (bands[i] == bands[j]).argmax(axis=1) == band[0]
+        slices = [slice(k, k + PAIRS) for k in range(0, len(i), PAIRS)]
+        first = np.concatenate([np.zeros(0, bool), *((bands[i[k]] == bands[j[k]]).argmax(axis=1) == band[0] for k in slices)])
         return i[first], j[first]
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +39,18 @@ def text_features(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.n
     return np.concatenate([g[0] for g in grams]), np.concatenate([(g[1] * np.uint64(0x9FB21C651E98DF25) >> np.uint64(33)).astype(np.int32) for g in grams])
 
 
+def _usual(parts: list[np.ndarray], least: int, ranges: int = 16) -> np.ndarray:
+    """The sorted numbers, below 2^31, that occur at least ``least`` times in all ``parts``.
+
+    Numbers are counted range by range, so no second copy of all is needed.
+    """
+    width, found = 2**31 // ranges, []
+    for low in range(0, 2**31, width):
+        numbers, counts = np.unique(np.concatenate([p[(p >= low) & (p <= low + width - 1)] for p in parts]), return_counts=True)
+        found.append(numbers[counts >= least])
+    return np.concatenate(found)
+
+
 class Ftrl:
     """Follow-the-regularised-leader with per-coordinate rates (McMahan et al., 2013)."""
 
@@ -100,17 +111,15 @@ def fit(
             sizes.append(np.diff(batch.column(2).offsets.to_numpy()))
         if not labels:
             return
-        features, ends = np.concatenate(parts), np.cumsum(np.concatenate([[0], *sizes]))
-        ordered = np.sort(features)
-        first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[: len(ordered)])
-        known = ordered[first[np.diff(np.append(first, len(ordered))) >= least_texts]]
+        known = _usual(parts, least_texts)
         # The last coordinate is the bias, on for every text.
         rows = []
-        for a, b in pairwise(ends.tolist()):
-            place = np.searchsorted(known, features[a:b])
-            usual = known[np.minimum(place, len(known) - 1)] == features[a:b] if len(known) else np.zeros(b - a, bool)
-            rows.append(np.append(place[usual], len(known)).astype(np.int32))
-        del features, ordered, first, parts
+        for features, lengths in zip(parts, sizes, strict=True):
+            for a, b in pairwise(np.cumsum([0, *lengths]).tolist()):
+                place = np.searchsorted(known, features[a:b])
+                usual = known[np.minimum(place, len(known) - 1)] == features[a:b] if len(known) else np.zeros(b - a, bool)
+                rows.append(np.append(place[usual], len(known)).astype(np.int32))
+        del features, parts
         learner = Ftrl(len(known) + 1, alpha, beta, l1, l2)
         for _ in range(passes):
             for row, y in zip(rows, labels, strict=True):
@@ -143,12 +152,12 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str
         total = np.bincount(text[hit], model.weights[place[hit]], len(texts)) if hit.any() else np.zeros(len(texts))
         return 1 / (1 + np.exp(-np.clip(total + model.bias, -35, 35)))
 
-    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher(NOT_ALPHANUMERIC)
         maybe = np.zeros(1 << 20, bool)
         maybe[model.features & 0xFFFFF] = True
         for whole in batches:
-            texts = pa.RecordBatch.from_arrays([pa.Array.from_pandas(whole, type=pa.string())], ["text"])
-            yield pd.Series(np.concatenate([chances(hasher, maybe, rows.column(0)) for rows in parts_of(texts, 0)] or [np.zeros(0)]))
+            texts = pa.RecordBatch.from_arrays([whole], ["text"])
+            yield pa.array(np.concatenate([chances(hasher, maybe, rows.column(0)) for rows in parts_of(texts, 0)] or [np.zeros(0)]))
 
-    return docs.withColumn(score_col, F.pandas_udf(rate, "double")(F.col(text_col)))
+    return docs.withColumn(score_col, F.arrow_udf(rate, "double")(F.col(text_col)))

@@ -32,7 +32,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.zeros(0, np.uint8) if data is None else np.frombuffer(data, np.uint8)), at
 
 
-def parts_of(batch: pa.RecordBatch, text: int, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def parts_of(batch: pa.RecordBatch, text: int, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts with at most ``most`` bytes in its column number ``text``, or one longer text.
 
     What is worked out for a part at once then follows its bytes, however
