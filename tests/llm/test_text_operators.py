@@ -47,7 +47,10 @@ def test_documents_are_packed_by_their_tokens(spark, scratch):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     want = [(i, 0, len(library.encode(t, add_special_tokens=False).ids)) for i, t in enumerate(texts) if t]
-    assert sorted((p.id, p.start, p.length) for b in jobs.packed_sequences(spark, scratch).collect() for p in b.pieces) == want
+    packed = jobs.packed_sequences(spark, scratch)
+    assert sorted((p.id, p.start, p.length) for b in packed.collect() for p in b.pieces) == want
+    # A task needs one Python worker for both steps.
+    assert packed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
 
 
 def test_languages_are_told_apart(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,14 @@ def _held_out(id_col: str = "doc_id", parts: int = 3, part: int = 1) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % parts == part, F.lit(False))
 
 
-def _counted(docs: DataFrame) -> DataFrame:
+def _vocabulary() -> str:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return token_counts.token_counts(docs, file.read())
+        return file.read()
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document under the vocabulary ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``."""
-    return _counted(read_table(spark, tables_dir, "documents"))
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"), _vocabulary())
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,4 +129,4 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Training sequences that hold all the documents' tokens."""
-    return packing.pack_documents(_counted(docs), F.col("n_tokens"))
+    return packing.pack_documents(docs, F.col("text"), measure=partial(token_counts.text_tokens, _vocabulary()))

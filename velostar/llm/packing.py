@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -62,12 +62,17 @@ def pack_documents(
     capacities: Sequence[int] = (2048, 4096, 8192, 16384),
     fixed: int = 64,
     attention: int = 65536,
+    measure: Callable[[pa.Array], pa.Array] | None = None,
 ) -> DataFrame:
     """One row per training sequence: ``bin_id, capacity, used, pieces``.
 
-    ``length`` gives a document's tokens.  A document longer than the largest
-    capacity is cut into pieces of that length and a rest, so nothing is
-    dropped; a piece names its document, its first token and its length.
+    ``length`` gives a document's tokens, or with ``measure`` what that
+    function counts them from, say the text; counting and packing then share
+    one Python worker, where two operators one after another would take two.
+
+    A document longer than the largest capacity is cut into pieces of that
+    length and a rest, so nothing is dropped; a piece names its document, its
+    first token and its length.
     Every token of every row lies in exactly one piece.  Documents with a
     null or zero length take no room and are in no sequence; repeated rows
     are packed each; a null id stays null in its pieces.
@@ -95,7 +100,8 @@ def pack_documents(
             return pa.RecordBatch.from_pylist(rows, schema)
 
         for batch in batches:
-            for i, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            lengths = batch.column(1) if measure is None else measure(batch.column(1))
+            for i, n in zip(batch.column(0).to_pylist(), lengths.to_pylist(), strict=True):
                 for start in range(0, n, largest):
                     waiting.append((min(largest, n - start), start, i))
                     if len(waiting) == BLOCK:
@@ -104,6 +110,8 @@ def pack_documents(
         if waiting:
             yield packed(waiting)
 
-    rows = docs.select(F.col(id_col).cast("long"), F.coalesce(length, F.lit(0)).cast("long").alias("length"))
+    if measure is None:
+        length = F.coalesce(length, F.lit(0)).cast("long")
+    rows = docs.select(F.col(id_col).cast("long"), length.alias("length"))
     bins = rows.mapInArrow(pack, f"capacity long, used long, pieces {PIECES}")
     return bins.select(F.monotonically_increasing_id().alias("bin_id"), "capacity", "used", "pieces")

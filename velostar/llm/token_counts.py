@@ -126,6 +126,12 @@ def _counter(vocabulary: str) -> TokenCounter:
     return TokenCounter(vocabulary)
 
 
+def text_tokens(vocabulary: str, texts: pa.Array) -> pa.Array:
+    """The number of tokens of each text; a null text has none."""
+    counter = _counter(vocabulary)
+    return pa.array([counter.count(t.as_py() or "") for t in texts], pa.int64())
+
+
 def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", limit: int = 2048) -> DataFrame:
     """``id_col, n_bytes, n_tokens, over_limit`` for each row.
 
@@ -137,10 +143,8 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     kind = docs.schema[id_col].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(vocabulary)
         for batch in batches:
-            tokens = [counter.count(t.as_py() or "") for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tokens, pa.int64())], ["id", "n_bytes", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), text_tokens(vocabulary, batch.column(2))], ["id", "n_bytes", "n_tokens"])
 
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     counted = docs.select(F.col(id_col), size, F.col(text_col)).mapInArrow(count, f"id {kind}, n_bytes long, n_tokens long")
