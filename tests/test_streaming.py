@@ -1,8 +1,10 @@
 """Streaming ingest: exactly once across stops, restarts and replays."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
-from velostar.schemas import RIDE_LOG_SCHEMA
+from velostar.schemas import FACT_COLUMNS, RIDE_LOG_SCHEMA
 from velostar.streaming import archives as archive_stream
 from velostar.streaming import trips
 
@@ -41,6 +43,16 @@ def test_ingest_exactly_once_across_restarts(spark, scratch):
     assert trips.hourly_trips(spark, root).agg(F.sum("trips")).first()[0] == 3
 
 
+def test_new_rides_are_stored_once(spark, scratch):
+    folder, root = f"{scratch}/in", f"{scratch}/out"
+    _arrive(spark, folder, _rows("202401-tripdata_1.csv", ["a", "b"]))
+    trips.run_trip_ingest(spark, folder, root, [("hourly", trips.hourly_output)])
+    trips.run_trip_ingest(spark, folder, f"{root}_raw", raw_output=True)
+    assert {p.name for p in Path(root).iterdir()} == {"_batches", "_checkpoint", "fact", "hourly"}
+    assert {p.name for p in Path(f"{root}_raw").iterdir()} == {"_batches", "_checkpoint", "rides"}
+    assert trips.committed(spark, root, "fact").columns == FACT_COLUMNS
+
+
 def test_replayed_batch_is_skipped(spark, scratch):
     folder, root = f"{scratch}/in", f"{scratch}/out"
     _arrive(spark, folder, _rows("202401-tripdata_1.csv", ["a", "b"]))

@@ -16,8 +16,8 @@ No step reads what earlier batches wrote, so a batch costs the same after
 years of trips as on the first day.
 
 Readers keep only partitions of logged batches.  Derived outputs (counts per
-station, hourly windows, weather) are written per batch in step 2 and merged
-when read, so they survive restarts exactly like the fact rows.
+station, hourly windows, weather) are made from the batch's stored fact rows
+in step 2 and merged when read, so they survive restarts exactly like these.
 """
 
 from __future__ import annotations
@@ -32,12 +32,15 @@ from velostar.operators.cleaning import enrich_trips
 from velostar.operators.joins import left_join_nonnull
 from velostar.operators.star import fact_columns
 from velostar.operators.weather import PARSED_COLUMNS, latest_answers
-from velostar.schemas import FACT_COLUMNS, RIDE_LOG_SCHEMA, TRIP_COLUMNS
+from velostar.schemas import RIDE_LOG_SCHEMA, TRIP_COLUMNS
 from velostar.streaming.first_copies import disk_state, first_copies
 
-# A derived output: name and a function of (new fact rows with start
-# positions, their raw survivors) returning the rows to store for the batch.
-Derived = tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]
+# A derived output: name and a function of the new fact rows with their start
+# positions, returning the rows to store for the batch.
+Derived = tuple[str, Callable[[DataFrame], DataFrame]]
+
+# Stored beside the fact columns for the derived outputs.
+START_POSITION = ["start_lat", "start_lng"]
 
 
 class BatchLog:
@@ -65,6 +68,8 @@ class BatchLog:
 def committed(spark: SparkSession, root: str, output: str) -> DataFrame:
     """The rows of ``output`` written by handled batches."""
     df = spark.read.parquet(f"{root}/{output}")
+    if output == "fact":
+        df = df.drop(*START_POSITION)
     return df.join(BatchLog(spark, root).batches(), "batch_id", "left_semi").drop("batch_id")
 
 
@@ -87,17 +92,16 @@ def trip_batch_handler(root: str, derived: Sequence[Derived] = (), raw_output: b
             # Nothing is written again, but the stream needs the batch's state.
             batch.write.format("noop").mode("overwrite").save()
             return
-        staged_path = f"{root}/_staged/{batch_id}"
-        batch.select(*TRIP_COLUMNS, "file_name").write.mode("overwrite").parquet(staged_path)
-        fresh = spark.read.parquet(staged_path)
+        # The first write takes the rides from the stream's state, so it is the only one that reads ``batch``.
         if raw_output:
-            _write_partition(fresh, f"{root}/{main}", batch_id)
+            _write_partition(batch.select(*TRIP_COLUMNS, "file_name"), f"{root}/{main}", batch_id)
         else:
-            clean = enrich_trips(fresh.select(*TRIP_COLUMNS))
-            fact = clean.select(*fact_columns(), "start_lat", "start_lng")
-            _write_partition(fact.select(*FACT_COLUMNS), f"{root}/{main}", batch_id)
+            clean = enrich_trips(batch.select(*TRIP_COLUMNS))
+            _write_partition(clean.select(*fact_columns(), *START_POSITION), f"{root}/{main}", batch_id)
+        if derived and not raw_output:
+            fact = spark.read.parquet(f"{root}/{main}/batch_id={batch_id}")
             for name, fn in derived:
-                _write_partition(fn(fact, fresh), f"{root}/{name}", batch_id)
+                _write_partition(fn(fact), f"{root}/{name}", batch_id)
         log.add(batch_id)
 
     return handle
@@ -139,12 +143,12 @@ def run_trip_ingest(
 # -- derived outputs ------------------------------------------------------
 
 
-def station_counts_output(fact: DataFrame, raw: DataFrame) -> DataFrame:
+def station_counts_output(fact: DataFrame) -> DataFrame:
     """Per batch: new trips per start station."""
     return fact.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def hourly_output(fact: DataFrame, raw: DataFrame) -> DataFrame:
+def hourly_output(fact: DataFrame) -> DataFrame:
     """Per batch: new trips per start station and UTC hour window."""
     f = fact.filter(F.col("start_time_id").isNotNull())
     return f.groupBy("start_station_id", F.window("start_time_id", "1 hour")["start"].alias("window_start")).agg(
@@ -160,7 +164,7 @@ def weather_output(answers_path: str) -> Callable[[DataFrame, DataFrame], DataFr
     position and start second.
     """
 
-    def enrich(fact: DataFrame, raw: DataFrame) -> DataFrame:
+    def enrich(fact: DataFrame) -> DataFrame:
         answers = fact.sparkSession.read.parquet(answers_path)
         keyed = fact.select(
             "trip_id",
