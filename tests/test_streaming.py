@@ -53,6 +53,16 @@ def test_new_rides_are_stored_once(spark, scratch):
     assert trips.committed(spark, root, "fact").columns == FACT_COLUMNS
 
 
+def test_restart_replays_no_log_of_changes(spark, scratch):
+    folder, root = f"{scratch}/in", f"{scratch}/out"
+    for month in ("202401", "202402"):
+        _arrive(spark, folder, _rows(f"{month}-tripdata_1.csv", ["a", month]))
+        trips.run_trip_ingest(spark, folder, root, raw_output=True)
+    state = [p.suffix for p in Path(f"{root}/_checkpoint/state").rglob("*") if not p.name.startswith(".")]
+    assert ".zip" in state and ".changelog" not in state
+    assert sorted(r.ride_id for r in trips.committed(spark, root, "rides").collect()) == ["202401", "202402", "a"]
+
+
 def test_replayed_batch_is_skipped(spark, scratch):
     folder, root = f"{scratch}/in", f"{scratch}/out"
     _arrive(spark, folder, _rows("202401-tripdata_1.csv", ["a", "b"]))
