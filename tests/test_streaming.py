@@ -63,6 +63,15 @@ def test_restart_replays_no_log_of_changes(spark, scratch):
     assert sorted(r.ride_id for r in trips.committed(spark, root, "rides").collect()) == ["202401", "202402", "a"]
 
 
+def test_state_holds_ride_ids_alone(spark, scratch):
+    folder, root = f"{scratch}/in", f"{scratch}/out"
+    _arrive(spark, folder, _rows("202401-tripdata_1.csv", ["a", "a", "b"]))
+    trips.run_trip_ingest(spark, folder, root)
+    state = spark.read.format("statestore").load(f"{root}/_checkpoint")
+    assert sorted(r.ride_id for r in state.select("key.ride_id").collect()) == ["a", "b"]
+    assert not [c for c in RIDE_LOG_SCHEMA.names if c != "ride_id" and c in state.schema.simpleString()]
+
+
 def test_replayed_batch_is_skipped(spark, scratch):
     folder, root = f"{scratch}/in", f"{scratch}/out"
     _arrive(spark, folder, _rows("202401-tripdata_1.csv", ["a", "b"]))

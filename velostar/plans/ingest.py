@@ -14,7 +14,7 @@ from velostar.operators.star import fact_columns
 from velostar.schemas import RIDE_LOG_SCHEMA, SURVIVOR_ORDER, TRIP_COLUMNS
 from velostar.sources.archives import expand_archives, read_archive_files, select_months
 from velostar.sources.csv_trips import parse_trip_lines
-from velostar.streaming.first_copies import disk_state, first_copies
+from velostar.streaming.first_copies import disk_state, first_copies, with_new_ids
 
 
 LANDED_SCHEMA = T.StructType(
@@ -133,14 +133,14 @@ def ingest_new_files(raw: DataFrame, warehouse, files: FileLog, run_id: str, sta
 
     def load(batch: DataFrame, batch_id: int) -> None:
         path = f"{staging}/fresh/{batch_id}"
-        batch.filter("file_name != ''").write.mode("overwrite").parquet(path)
+        first_copies(batch).filter("file_name != ''").write.mode("overwrite").parquet(path)
         # The batch belongs to the stream's own session; the warehouse works in the caller's.
         fresh = spark.read.parquet(path)
         fact = enrich_trips(fresh.select(*TRIP_COLUMNS)).select(*fact_columns())
         warehouse.load_or_raise({"trips_fact": fact}, f"{INGEST_LOAD}{batch_id}")
 
-    stream = first_copies(spark.readStream.schema(RIDE_LOG_SCHEMA).parquet(f"{staging}/offered"))
-    writer = stream.writeStream.foreachBatch(load).outputMode("update").option("checkpointLocation", f"{staging}/checkpoint")
+    stream = with_new_ids(spark.readStream.schema(RIDE_LOG_SCHEMA).parquet(f"{staging}/offered"))
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{staging}/checkpoint")
     with disk_state(spark):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()

@@ -2,8 +2,8 @@
 
 Trip files land in a folder in ascending name order.  A streaming query
 reads the folder with a checkpoint, so each file is taken once.  Its keyed
-state holds the rides of earlier batches, so only new ones, one copy each,
-reach ``foreachBatch``:
+state holds the ride ids of earlier batches, so only new rides, one copy each,
+are handled:
 
 1. if the batch id is already in the batch log, the batch was fully handled
    before a stop and is skipped;
@@ -33,7 +33,7 @@ from velostar.operators.joins import left_join_nonnull
 from velostar.operators.star import fact_columns
 from velostar.operators.weather import PARSED_COLUMNS, latest_answers
 from velostar.schemas import RIDE_LOG_SCHEMA, TRIP_COLUMNS
-from velostar.streaming.first_copies import disk_state, first_copies
+from velostar.streaming.first_copies import disk_state, first_copies, with_new_ids
 
 # A derived output: name and a function of the new fact rows with their start
 # positions, returning the rows to store for the batch.
@@ -128,10 +128,10 @@ def run_trip_ingest(
     ``root`` holds the stream checkpoint, the batch log and the outputs; a
     later call with the same ``root`` resumes where this one stopped.
     """
-    stream = first_copies(trip_file_stream(spark, folder, files_per_batch))
+    stream = with_new_ids(trip_file_stream(spark, folder, files_per_batch))
+    handle = trip_batch_handler(root, derived, raw_output)
     writer = (
-        stream.writeStream.foreachBatch(trip_batch_handler(root, derived, raw_output))
-        .outputMode("update")
+        stream.writeStream.foreachBatch(lambda batch, batch_id: handle(first_copies(batch), batch_id))
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
     )
